@@ -23,7 +23,7 @@ def hour_from_file_name(file_name: Column) -> Column:
     dated = F.regexp_extract(base, _DATED_NAME, 1)
     epoch = F.regexp_extract(base, _EPOCH_NAME, 1).try_cast("bigint")
     return (
-        F.when(dated != "", F.to_timestamp(dated, F.lit("yyyyMMdd-HH")))
+        F.when(dated != "", F.to_timestamp(dated, "yyyyMMdd-HH"))
         .when(epoch.isNotNull(), F.timestamp_seconds(epoch - F.pmod(epoch, F.lit(3600))))
     )
 
@@ -41,3 +41,23 @@ def to_hour(value) -> Column:
     """A literal or column floored to the hour, as a timestamp."""
     col = value if isinstance(value, Column) else F.lit(value).cast("timestamp")
     return F.date_trunc("hour", col)
+
+
+def ts_lit(value) -> Column:
+    """A UTC timestamp literal from a naive ``datetime`` (read as UTC) or ``yyyy-MM-dd HH:mm:ss`` text.
+
+    Text is cast in the session zone (UTC), so the driver's local zone never
+    shifts the value.
+    """
+    if isinstance(value, Column):
+        return value
+    if hasattr(value, "strftime"):
+        value = value.strftime("%Y-%m-%d %H:%M:%S")
+    return F.lit(str(value)).cast("timestamp")
+
+
+def utc_epoch(value) -> int:
+    """Epoch seconds of a naive UTC ``datetime``."""
+    import calendar
+
+    return calendar.timegm(value.timetuple())

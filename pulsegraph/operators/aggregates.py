@@ -13,8 +13,8 @@ from pulsegraph.session import broadcast_if_small
 
 #: Hours whose sketch estimate is below this are recounted exactly.
 EXACT_RECOUNT_BELOW = 1000
-#: Relative standard deviation of the distinct-count sketch (about 0.4% in practice).
-DISTINCT_RSD = 0.005
+#: log2 of the HyperLogLog sketch's buckets: 2^16 buckets give a relative standard error near 0.4%.
+DISTINCT_LG_K = 16
 #: Most hours ever broadcast as a filter list; hours are bounded by the time span.
 MAX_BROADCAST_HOURS = 1_000_000
 
@@ -92,12 +92,14 @@ def view_quantiles(views: DataFrame, accuracy: int = 10_000) -> DataFrame:
 def distinct_titles_per_hour(views: DataFrame) -> DataFrame:
     """``ts, distinct_titles``: distinct titles per hour, estimated with a sketch.
 
-    Each hour gets a HyperLogLog++ estimate (relative standard error about
-    0.4%); hours whose estimate is below :data:`EXACT_RECOUNT_BELOW` are then
-    recounted exactly, which shuffles only the titles of those small hours.
+    Each hour gets a HyperLogLog sketch (relative standard error about 0.4%,
+    so 2% is about five standard errors). Sketches start as small exact lists
+    and merge map-side, so only sketches cross the network. Hours whose
+    estimate is below :data:`EXACT_RECOUNT_BELOW` are then recounted exactly,
+    which shuffles only the titles of those small hours.
     """
     est = views.groupBy("ts").agg(
-        F.approx_count_distinct("page_title", DISTINCT_RSD).alias("_est")
+        F.hll_sketch_estimate(F.hll_sketch_agg("page_title", DISTINCT_LG_K)).alias("_est")
     )
     small = broadcast_if_small(
         est.filter(F.col("_est") < EXACT_RECOUNT_BELOW).select("ts"), MAX_BROADCAST_HOURS

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pulsegraph.functions import scores
+from pulsegraph.functions.times import ts_lit
 from pulsegraph.operators.series import expand, previous_frames, runs
 
 #: Defaults of the moving-average band detector: frame rows, views floor, band.
@@ -199,6 +200,4 @@ def exponential_average_rows(views: DataFrame, k: int = 3, legacy: bool = False)
 
 
 def _instant(value) -> Column:
-    if isinstance(value, Column):
-        return value
-    return F.lit(value).cast("timestamp")
+    return ts_lit(value)

@@ -7,6 +7,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pulsegraph.functions.times import ts_lit
 from pulsegraph.operators import aggregates as agg
 from pulsegraph.operators import detection as det
 from pulsegraph.session import read_table
@@ -31,7 +32,7 @@ def end_of_newest_hour(views: DataFrame) -> Column:
 
 
 def _as_of(views: DataFrame, as_of: datetime | str | None) -> Column:
-    return end_of_newest_hour(views) if as_of is None else F.lit(as_of).cast("timestamp")
+    return end_of_newest_hour(views) if as_of is None else ts_lit(as_of)
 
 
 # ---------------------------------------------------------------- parsing and validation

@@ -202,3 +202,48 @@ def trending_report(
     if out_dir:
         tf.write_sorted_report(tr, out_dir, tf.report_line(F.col("kdistance"), F.col("page_title")), *order)
     return tr.orderBy(*order)
+
+
+# ---------------------------------------------------------------- clustering
+
+def hourly_total_clusters(spark: SparkSession, tables_dir: str, k: int = 5) -> DataFrame:
+    """K-means of hours by (epoch seconds, total views): centres, sizes and the total cost."""
+    from pulsegraph.operators import cluster
+
+    points = cluster.hour_points(_views(spark, tables_dir)).cache()
+    centres = cluster.kmeans_centres(points, k)
+    return cluster.cluster_summary(points, centres)
+
+
+def hourly_cluster_cost(spark: SparkSession, tables_dir: str, centres: list[tuple[float, float]] | None = None) -> DataFrame:
+    """Sum of squared distances from the hourly total points to their nearest centre.
+
+    ``centres`` defaults to five centres spread over the days the data spans,
+    each at the mean hourly total.
+    """
+    from pulsegraph.operators import cluster
+
+    points = cluster.hour_points(_views(spark, tables_dir))
+    arr = cluster.spread_centres(points) if centres is None else cluster.literal_centres(centres)
+    return cluster.nearest_cost(points, arr)
+
+
+# ---------------------------------------------------------------- keyed result tables
+
+def result_tables_load(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    """Load views, outlier episodes and trending scores into three keyed tables.
+
+    Returns the loadable ``views`` table (``page_title, timestamp, views int``).
+    With ``root``, replaces the three tables there and reports the quarantined
+    row counts of each.
+    """
+    from pulsegraph.operators import result_tables as rt
+
+    views = _views(spark, tables_dir).withColumnRenamed("ts", "timestamp")
+    if root:
+        episodes = det.outlier_episodes(_records(spark, tables_dir))
+        v = _views(spark, tables_dir)
+        trending = det.trending(v, _as_of(v, None))
+        for name, df in (("views", views), ("anomalies", episodes), ("trending", trending)):
+            rt.replace_table(df, name, root)
+    return rt.loadable(views, "views")

@@ -1,16 +1,19 @@
 """Publishing ingested hours to the three view tables under one root folder.
 
 * ``latest/``   the most recently published hour only (replaced whole);
-* ``rolling/``  the hours of the last five days, partitioned by ``hour_epoch``;
 * ``archive/``  every hour ever published, partitioned by ``hour_epoch``;
-* ``ingest_log/`` kept lines and summed views per hour, partitioned likewise.
+* ``ingest_log/`` kept lines and summed views per hour, partitioned likewise;
+* the rolling table: the archive's hours after the latest hour minus five
+  days, read through :func:`read_rolling`.
 
 Hours are written with dynamic partition overwrite, so publishing an hour again
 replaces exactly that hour and a rerun leaves every table as after one run.
-Expiry of the rolling table is applied by its reader: hours at or before the
-latest hour minus the retention are never returned. The library never deletes
-folders it did not create in the same run, so physical clean-up of expired
-partitions is left to the storage's lifecycle rules.
+
+The rolling table is a partition-pruned window of the archive rather than a
+second copy: the archive already holds every hour partitioned by hour, so
+adding an hour to the archive adds it to the window, and expiring the hours
+at or before the latest hour minus the retention is the window's bound. This
+avoids rewriting five days of data every hour, and nothing is ever deleted.
 """
 
 from __future__ import annotations
@@ -31,8 +34,14 @@ RETENTION_DAYS = 5
 
 
 def _partitioned_write(df: DataFrame, path: str) -> None:
+    """Replace the hours present in ``df`` under ``path``.
+
+    Rows are rebalanced by hour first, so each hour is written by few tasks
+    (adaptive execution splits a large hour and merges small ones).
+    """
     (
         df.withColumn("hour_epoch", F.unix_seconds("ts"))
+        .hint("rebalance", "hour_epoch")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("hour_epoch")
@@ -66,10 +75,10 @@ def missing_hours(landed: DataFrame, start: Column, end: Column) -> DataFrame:
 
 
 def publish_hour(views_hour: DataFrame, root: str, hour: datetime) -> dict:
-    """Publish one hour's views to latest, rolling and archive; log and return its stats.
+    """Publish one hour's views to the archive and latest (and so to the rolling window).
 
-    The hour is computed once, into the archive; latest and rolling are copied
-    from the archive partition just written.
+    The hour is computed once, into the archive; latest is copied from the
+    archive partition just written. Its stats are logged and returned.
     """
     root = root.rstrip("/")
     epoch = utc_epoch(hour)
@@ -84,7 +93,6 @@ def publish_hour(views_hour: DataFrame, root: str, hour: datetime) -> dict:
         log.warning("hour %s has no English lines", hour)
     written = spark.read.parquet(f"{root}/archive").filter(F.col("hour_epoch") == epoch)
     written.select("page_title", "ts", "views").write.mode("overwrite").parquet(f"{root}/latest")
-    _partitioned_write(written.select("page_title", "ts", "views"), f"{root}/rolling")
     log_row = spark.range(1).select(
         ts_lit(hour).alias("ts"),
         F.lit(int(stats.get("pages_viewed") or 0)).cast("bigint").alias("pages_viewed"),
@@ -100,10 +108,13 @@ def read_latest(spark: SparkSession, root: str) -> DataFrame:
 
 
 def read_rolling(spark: SparkSession, root: str, days: int = RETENTION_DAYS) -> DataFrame:
-    """The rolling table as of the latest published hour: hours after it minus ``days``."""
+    """The rolling table as of the latest published hour: hours after it minus ``days``.
+
+    The bounds are on the partition column, so only the window's hours are read.
+    """
     root = root.rstrip("/")
     newest = read_latest(spark, root).select(F.max("ts")).scalar()
-    rolling = spark.read.parquet(f"{root}/rolling")
+    rolling = spark.read.parquet(f"{root}/archive")
     cut_epoch = F.unix_seconds(newest - F.make_interval(days=F.lit(days)))
     return (
         rolling.filter((F.col("hour_epoch") > cut_epoch) & (F.col("hour_epoch") <= F.unix_seconds(newest)))
@@ -136,3 +147,10 @@ def write_hours(views: DataFrame, root: str, start: datetime, end: datetime) ->
 def last_full_hour() -> datetime:
     now = datetime.now(timezone.utc).replace(tzinfo=None, minute=0, second=0, microsecond=0)
     return now - timedelta(hours=1)
+
+
+def checkpoint_dir_for(spark: SparkSession) -> str:
+    """The session's reliable checkpoint folder (see :func:`pulsegraph.session.checkpoint_dir`)."""
+    from pulsegraph.session import checkpoint_dir
+
+    return checkpoint_dir(spark)

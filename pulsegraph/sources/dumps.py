@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from pulsegraph.functions.once import evaluate_once
 from pulsegraph.functions.times import hour_from_file_name
 from pulsegraph.session import broadcast_if_small
 from pulsegraph.sources.view_lines import INTEGER_FIELD
@@ -32,19 +33,19 @@ def dump_fields(raw: DataFrame) -> DataFrame:
     the line has three or more fields and its count matches ``[+-]?\\d+``, else
     NULL) and ``english`` (a counting English line).
     """
-    text = F.decode(F.col("line"), "ISO-8859-1")
-    f = F.split(text, " ", -1)
+    keep = ["line_id", "file_name", "landed_at"]
+    split = evaluate_once(raw, keep, _f=F.split(F.decode(F.col("line"), "ISO-8859-1"), " ", -1))
+    f = F.col("_f")
     views_raw = F.get(f, 2)
     counted = (F.size(f) >= 3) & F.coalesce(views_raw.rlike(INTEGER_FIELD), F.lit(False))
-    return raw.select(
-        "line_id",
-        "file_name",
-        "landed_at",
-        hour_from_file_name(F.col("file_name")).alias("ts"),
-        F.get(f, 0).alias("project"),
-        F.get(f, 1).alias("page_title"),
-        views_raw.alias("views_raw"),
-        F.when(counted, views_raw.try_cast("bigint")).alias("views"),
+    return evaluate_once(
+        split,
+        keep,
+        ts=hour_from_file_name(F.col("file_name")),
+        project=F.get(f, 0),
+        page_title=F.get(f, 1),
+        views_raw=views_raw,
+        views=F.when(counted, views_raw.try_cast("bigint")),
     ).withColumn("english", (F.col("project") == ENGLISH) & F.col("views").isNotNull())
 
 

@@ -8,31 +8,36 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pulsegraph.functions.once import evaluate_once
 from pulsegraph.functions.times import parse_text_time
 
 #: A count field: optional sign, then digits only (no spaces, points or exponents).
 INTEGER_FIELD = r"\A[+-]?\d+\z"
 
 
+def strip_trailing_tabs(line: Column) -> Column:
+    return F.rtrim(F.coalesce(line, F.lit("")), F.lit("\t"))
+
+
 def view_fields(line: Column) -> Column:
     """The tab-separated fields of a line after trailing tabs are removed.
 
     An empty line is one empty field.
     """
-    return F.split(F.regexp_replace(F.coalesce(line, F.lit("")), r"\t+\z", ""), "\t", -1)
+    return F.split(strip_trailing_tabs(line), "\t", -1)
 
 
 def _checked(df: DataFrame) -> DataFrame:
-    f = view_fields(F.col("line"))
-    return (
-        df.withColumn("_f", f)
-        .withColumn("_n", F.size("_f"))
-        .withColumn("_ts", parse_text_time(F.get(F.col("_f"), 1)))
-        .withColumn("_raw", F.get(F.col("_f"), 2))
-        .withColumn(
-            "_views",
-            F.when(F.col("_raw").rlike(INTEGER_FIELD), F.col("_raw").try_cast("bigint")),
-        )
+    """Adds ``_f`` (fields), ``_n`` (field count), ``_ts`` and ``_views`` (NULL when invalid)."""
+    keep = list(df.columns)
+    split = evaluate_once(df, keep, _f=view_fields(F.col("line")))
+    raw = F.get(F.col("_f"), 2)
+    return evaluate_once(
+        split,
+        keep + ["_f"],
+        _n=F.size("_f"),
+        _ts=parse_text_time(F.get(F.col("_f"), 1)),
+        _views=F.when(raw.rlike(INTEGER_FIELD), raw.try_cast("bigint")),
     )
 
 

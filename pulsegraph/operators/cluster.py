@@ -16,6 +16,10 @@ from pulsegraph.operators.aggregates import hourly_totals
 
 #: K-means defaults: clusters, iteration limit, seed.
 CLUSTERS, MAX_ITER, SEED = 5, 20, 42
+#: Hour points per fitting partition. Points are one per hour covered (8,760 a
+#: year), so the fit runs on a few partitions whatever the data volume; this
+#: removes per-task overhead from each of the iterations.
+POINTS_PER_PARTITION = 100_000
 
 
 def hour_points(views: DataFrame) -> DataFrame:
@@ -68,7 +72,8 @@ def kmeans_centres(points: DataFrame, k: int = CLUSTERS, max_iter: int = MAX_ITE
     few = distinct.limit(k).collect()
     if len(few) < k:
         return sorted((r.x, r.y) for r in few)
-    feats = VectorAssembler(inputCols=["x", "y"], outputCol="features").transform(points)
+    n_parts = max(1, -(-points.count() // POINTS_PER_PARTITION))
+    feats = VectorAssembler(inputCols=["x", "y"], outputCol="features").transform(points.coalesce(n_parts))
     model = KMeans(k=k, maxIter=max_iter, seed=seed, tol=0.0, featuresCol="features").fit(feats)
     return sorted((float(c[0]), float(c[1])) for c in model.clusterCenters())
 

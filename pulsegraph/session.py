@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,12 +19,17 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
 
 
+log = logging.getLogger(__name__)
+
+
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared folder for reliable checkpoints.
 
-    Taken from the session (``spark.checkpoint.dir`` or a directory already set on
-    the SparkContext). Iterative jobs cut their lineage there so that a lost
-    executor only costs the current round.
+    Taken from the session: a directory already set on the SparkContext, else
+    ``spark.checkpoint.dir``. When neither is set, a ``_checkpoints`` folder in
+    the session's warehouse directory (the cluster's shared table storage) is
+    used and a warning is logged. Iterative jobs cut their lineage there so that
+    a lost executor only costs the current block of work.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -30,9 +37,9 @@ def checkpoint_dir(spark: SparkSession) -> str:
         return current
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
-        raise RuntimeError(
-            "no checkpoint folder: set spark.checkpoint.dir to a folder every executor can reach"
-        )
+        warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+        configured = f"{warehouse}/_checkpoints"
+        log.warning("spark.checkpoint.dir is not set; checkpointing under %s", configured)
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir() or configured
 

@@ -81,19 +81,25 @@ def keep_latest_landing(raw_or_fields: DataFrame, raw: DataFrame | None = None)
     return raw_or_fields.join(latest, ["file_name", "landed_at"], "left_semi")
 
 
+def _english_prefix(line):
+    return F.substring(line, 1, 3) == F.lit(bytearray(ENGLISH.encode("ascii") + b" "))
+
+
 def english_views(raw: DataFrame) -> DataFrame:
     """Ingested English hourly views ``page_title, ts, views`` of each hour's latest landing.
 
-    Titles stay as decoded: no percent-decoding or case folding. Repeated lines all count.
+    Titles stay as decoded: no percent-decoding or case folding. Repeated lines
+    all count. Project ``en`` is exactly the lines whose bytes start with
+    ``en ``, so other projects are dropped by a byte comparison before any
+    decoding or splitting.
     """
-    fields = keep_latest_landing(dump_fields(raw), raw)
+    fields = keep_latest_landing(dump_fields(raw.filter(_english_prefix(F.col("line")))), raw)
     return fields.filter("english").select("page_title", "ts", "views")
 
 
 def english_lines(raw: DataFrame) -> DataFrame:
     """Raw lines whose bytes begin with ``en `` exactly, copied unchanged from every landing."""
-    prefix = F.lit(bytearray(ENGLISH.encode("ascii") + b" "))
-    return raw.filter(F.substring(F.col("line"), 1, 3) == prefix).select("file_name", "line")
+    return raw.filter(_english_prefix(F.col("line"))).select("file_name", "line")
 
 
 def read_pagecounts(spark: SparkSession, path: str) -> DataFrame:

@@ -125,7 +125,7 @@ def project_hourly_lines(fields: DataFrame) -> DataFrame:
     """``ts, project, n_lines, n_valid, views`` over all projects of the dump fields."""
     return fields.groupBy("ts", "project").agg(
         F.count(F.lit(1)).alias("n_lines"),
-        F.count("views").alias("n_valid"),
+        F.count(F.when(F.col("valid"), 1)).alias("n_valid"),
         F.sum("views").cast("bigint").alias("views"),
     )
 

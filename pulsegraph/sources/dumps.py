@@ -29,9 +29,9 @@ def dump_fields(raw: DataFrame) -> DataFrame:
 
     Columns: ``line_id, file_name, landed_at, ts`` (hour from the file name),
     ``project, page_title, views_raw`` (fields one to three, NULL when missing,
-    ``project`` is ``''`` for an empty line), ``views`` (the count as bigint when
-    the line has three or more fields and its count matches ``[+-]?\\d+``, else
-    NULL) and ``english`` (a counting English line).
+    ``project`` is ``''`` for an empty line), ``valid`` (three or more fields and
+    a count matching ``[+-]?\\d+``), ``views`` (that count as bigint, NULL when
+    not valid) and ``english`` (a counting English line).
     """
     keep = ["line_id", "file_name", "landed_at"]
     split = evaluate_once(raw, keep, _f=F.split(F.decode(F.col("line"), "ISO-8859-1"), " ", -1))
@@ -45,8 +45,9 @@ def dump_fields(raw: DataFrame) -> DataFrame:
         project=F.get(f, 0),
         page_title=F.get(f, 1),
         views_raw=views_raw,
+        valid=counted,
         views=F.when(counted, views_raw.try_cast("bigint")),
-    ).withColumn("english", (F.col("project") == ENGLISH) & F.col("views").isNotNull())
+    ).withColumn("english", (F.col("project") == ENGLISH) & F.col("valid"))
 
 
 def landings(raw: DataFrame) -> DataFrame:

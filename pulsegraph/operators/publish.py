@@ -147,10 +147,3 @@ def write_hours(views: DataFrame, root: str, start: datetime, end: datetime) ->
 def last_full_hour() -> datetime:
     now = datetime.now(timezone.utc).replace(tzinfo=None, minute=0, second=0, microsecond=0)
     return now - timedelta(hours=1)
-
-
-def checkpoint_dir_for(spark: SparkSession) -> str:
-    """The session's reliable checkpoint folder (see :func:`pulsegraph.session.checkpoint_dir`)."""
-    from pulsegraph.session import checkpoint_dir
-
-    return checkpoint_dir(spark)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+import uuid
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -11,7 +12,7 @@ from pulsegraph.operators import graph as g
 from pulsegraph.operators import links as lk
 from pulsegraph.operators.aggregates import total_views
 from pulsegraph.plans.traffic import trending_report
-from pulsegraph.session import read_table
+from pulsegraph.session import checkpoint_dir, read_table
 from pulsegraph.sources import text_formats as tf
 from pulsegraph.sources.view_lines import views_from_lines
 from pulsegraph.sources.wiki import parse_pages
@@ -90,9 +91,6 @@ def graph_text_roundtrip(spark: SparkSession, tables_dir: str, out_dir: str | No
     ``out_dir`` defaults to a fresh folder under the session's checkpoint folder.
     """
     if out_dir is None:
-        from pulsegraph.session import checkpoint_dir
-        import uuid
-
         out_dir = f"{checkpoint_dir(spark).rstrip('/')}/graph-text-{uuid.uuid4().hex}"
     link_graph_build(spark, tables_dir, out_dir)
     vertices, edges = tf.read_graph(spark, out_dir)

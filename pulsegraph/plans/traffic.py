@@ -9,8 +9,10 @@ from pyspark.sql import functions as F
 
 from pulsegraph.functions.times import ts_lit
 from pulsegraph.operators import aggregates as agg
+from pulsegraph.operators import cluster
+from pulsegraph.operators import result_tables as rt
 from pulsegraph.operators import detection as det
-from pulsegraph.session import read_table
+from pulsegraph.session import checkpoint_dir, read_table
 from pulsegraph.sources import text_formats as tf
 from pulsegraph.sources.view_lines import malformed_count_lines, parse_view_lines, strict_rejects, views_from_lines
 from pulsegraph.sources.view_records import views_from_records
@@ -208,11 +210,12 @@ def trending_report(
 
 def hourly_total_clusters(spark: SparkSession, tables_dir: str, k: int = 5) -> DataFrame:
     """K-means of hours by (epoch seconds, total views): centres, sizes and the total cost."""
-    from pulsegraph.operators import cluster
-
+    checkpoint_dir(spark)
     points = cluster.hour_points(_views(spark, tables_dir)).cache()
     centres = cluster.kmeans_centres(points, k)
-    return cluster.cluster_summary(points, centres)
+    summary = cluster.cluster_summary(points, centres).checkpoint()
+    points.unpersist()
+    return summary
 
 
 def hourly_cluster_cost(spark: SparkSession, tables_dir: str, centres: list[tuple[float, float]] | None = None) -> DataFrame:
@@ -221,8 +224,6 @@ def hourly_cluster_cost(spark: SparkSession, tables_dir: str, centres: list[tupl
     ``centres`` defaults to five centres spread over the days the data spans,
     each at the mean hourly total.
     """
-    from pulsegraph.operators import cluster
-
     points = cluster.hour_points(_views(spark, tables_dir))
     arr = cluster.spread_centres(points) if centres is None else cluster.literal_centres(centres)
     return cluster.nearest_cost(points, arr)
@@ -237,8 +238,6 @@ def result_tables_load(spark: SparkSession, tables_dir: str, root: str | None =
     With ``root``, replaces the three tables there and reports the quarantined
     row counts of each.
     """
-    from pulsegraph.operators import result_tables as rt
-
     views = _views(spark, tables_dir).withColumnRenamed("ts", "timestamp")
     if root:
         episodes = det.outlier_episodes(_records(spark, tables_dir))

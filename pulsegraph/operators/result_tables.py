@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, Observation, Window
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 log = logging.getLogger(__name__)
@@ -32,22 +32,32 @@ TABLES = {
 
 
 def checked(df: DataFrame, name: str) -> DataFrame:
-    """Rows of table ``name`` with ``_ok`` (the row loads) and ``_reason`` (why its key is quarantined)."""
+    """Rows of table ``name`` with ``_ok`` (the row loads) and ``_reason`` (why its key is quarantined).
+
+    Identical rows are collapsed first; a per-key verdict (row count and rule
+    breaks) is then aggregated with map-side partial aggregation and joined
+    back, so a key carrying very many rows is never gathered into one task.
+    """
     key, ints, cols = TABLES[name]
     rows = df.select(*cols).distinct()
-    w = Window.partitionBy(*key)
-    too_long = F.length("page_title") > TITLE_LENGTH
     out_of_range = F.lit(False)
     for c in ints:
         out_of_range = out_of_range | (F.col(c) < INT_MIN) | (F.col(c) > INT_MAX)
-    flagged = rows.withColumn(
-        "_bad",
-        F.when(F.count(F.lit(1)).over(w) > 1, F.lit("conflicting_rows"))
-        .when(too_long, F.lit("title_too_long"))
-        .when(out_of_range, F.lit("int_range")),
+    verdict = rows.groupBy(*key).agg(
+        F.count(F.lit(1)).alias("_rows"),
+        F.max((F.length("page_title") > TITLE_LENGTH).cast("int")).alias("_long"),
+        F.max(out_of_range.cast("int")).alias("_range"),
+    )
+    reason = (
+        F.when(F.col("_rows") > 1, F.lit("conflicting_rows"))
+        .when(F.col("_long") == 1, F.lit("title_too_long"))
+        .when(F.col("_range") == 1, F.lit("int_range"))
+    )
+    return (
+        rows.join(verdict.withColumn("_reason", reason), key)
+        .withColumn("_ok", F.col("_reason").isNull())
+        .drop("_rows", "_long", "_range")
     )
-    # A key is quarantined whole if any of its rows breaks a rule.
-    return flagged.withColumn("_reason", F.max("_bad").over(w)).withColumn("_ok", F.col("_reason").isNull())
 
 
 def loadable(df: DataFrame, name: str) -> DataFrame:

@@ -120,3 +120,18 @@ def test_no_file_no_change(spark, sf001, scratch_dir):
     assert dumps.hourly_ingest(spark, sf001, hour=datetime(2030, 1, 1), root=root).count() == 0
     import os
     assert not os.path.exists(f"{root}/archive")
+
+
+def test_result_tables_quarantine(spark, scratch_dir):
+    from pulsegraph.operators import result_tables as rt
+
+    t0 = datetime(2024, 1, 1)
+    views = spark.createDataFrame(
+        [("a", t0, 1), ("a", t0, 1), ("b", t0, 1), ("b", t0, 2), ("c" * 513, t0, 1), ("d", t0, 2**31), ("e", t0, 7)],
+        "page_title string, timestamp timestamp, views bigint",
+    )
+    assert sorted(tuple(r) for r in rt.loadable(views, "views").collect()) == [("a", t0, 1), ("e", t0, 7)]
+    counts = rt.replace_table(views, "views", f"{scratch_dir}/tables")
+    assert counts == {"loaded": 2, "quarantined": 4}
+    reasons = {r.page_title[:1]: r.reason for r in spark.read.parquet(f"{scratch_dir}/tables/_quarantine/views").collect()}
+    assert reasons == {"b": "conflicting_rows", "c": "title_too_long", "d": "int_range"}

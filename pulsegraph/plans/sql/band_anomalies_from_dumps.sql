@@ -13,6 +13,7 @@ WITH decoded AS (
     FROM decoded
 ), typed AS (
     SELECT line_id, file_name, landed_at, line, ts, f[1] AS project, f[2] AS page_title, f[3] AS views_raw,
+           coalesce(len(f) >= 3 AND regexp_full_match(f[3], '[+-]?[0-9]+'), false) AS valid,
            CASE WHEN len(f) >= 3 AND regexp_full_match(f[3], '[+-]?[0-9]+') THEN TRY_CAST(f[3] AS BIGINT) END AS views
     FROM fields
 ), landings AS (
@@ -23,7 +24,7 @@ WITH decoded AS (
 ), kept AS (
     SELECT t.* FROM typed t JOIN latest l ON t.file_name = l.file_name AND t.landed_at = l.landed_at
 ), eng AS (
-    SELECT page_title, ts, views, views_raw FROM kept WHERE project = 'en' AND views IS NOT NULL
+    SELECT page_title, ts, views, views_raw FROM kept WHERE project = 'en' AND valid
 )
 , framed AS (
     SELECT page_title, ts, views,

@@ -2,7 +2,7 @@
 
 Every scorer takes ``prev``, an array of the previous values of the series
 (oldest first, at most ``k`` of them), and ``x``, the current value. ``div``
-truncates toward zero, as integer division of the original jobs did.
+truncates toward zero, matching the legacy integer scores.
 """
 
 from __future__ import annotations
@@ -43,7 +43,7 @@ def weighted_average(prev: str, k: int) -> Column:
 
 
 def weighted_average_legacy(prev: str, k: int) -> Column:
-    """The original integer weighted mean: weights ``k-1 .. 0`` (oldest weighs 0) over ``k(k+1)/2``."""
+    """The legacy integer weighted mean: weights ``k-1 .. 0`` (oldest weighs 0) over ``k(k+1)/2``."""
     denom = k * (k + 1) // 2
     return F.expr(
         f"CASE WHEN size({prev}) = {k} THEN "
@@ -71,7 +71,7 @@ def exponential_average(prev: str, x: str, k: int) -> Column:
 
 
 def exponential_average_legacy(prev: str, x: str, k: int) -> Column:
-    """The original EMA with integer ``alpha = 2 div (k+1)``: ``x[i-k+1]`` for ``k >= 2``."""
+    """The legacy EMA with integer ``alpha = 2 div (k+1)``: ``x[i-k+1]`` for ``k >= 2``."""
     alpha = 2 // (k + 1)
     if k == 1:
         return F.expr(f"CAST({x} AS BIGINT)")

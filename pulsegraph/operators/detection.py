@@ -95,7 +95,7 @@ def episodes(
     Points stay in one episode while each is at most ``gap_seconds`` after the
     previous one. One row per episode: ``page_title, start_timestamp,
     end_timestamp, highest_value`` (first point, last point, largest
-    k-distance). ``drop_last`` reproduces the original output, which never
+    k-distance). ``drop_last`` reproduces the legacy output, which never
     emitted a page's last episode.
     """
     p = points.groupBy("page_title", "ts").agg(F.max("kdistance").alias("kdistance"))
@@ -170,7 +170,7 @@ def weighted_average_rows(views: DataFrame, k: int = 3, legacy: bool = False) ->
     """``page_title, ts, views, wma``: weighted mean of the previous ``k`` rows.
 
     The default weighs the nearest row ``k`` and the oldest 1 and returns a
-    double; ``legacy`` keeps the original integer form whose weights run
+    double; ``legacy`` keeps the legacy integer form whose weights run
     ``k-1 .. 0``.
     """
     f = previous_frames(views, k)
@@ -183,7 +183,7 @@ def exponential_average_rows(views: DataFrame, k: int = 3, legacy: bool = False)
     """``page_title, ts, views, ema``: EMA over the last ``k`` rows, the current one included.
 
     The default uses ``alpha = 2/(k+1)`` as a real number; ``legacy`` keeps the
-    original integer ``alpha = 2 div (k+1)``, which makes it the value ``k-1``
+    legacy integer ``alpha = 2 div (k+1)``, which makes it the value ``k-1``
     rows back.
     """
     if k == 1:

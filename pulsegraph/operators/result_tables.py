@@ -34,7 +34,7 @@ TABLES = {
 def checked(df: DataFrame, name: str) -> DataFrame:
     """Rows of table ``name`` with ``_ok`` (the row loads) and ``_reason`` (why its key is quarantined).
 
-    Identical rows are collapsed first; a per-key verdict (row count and rule
+    Identical rows are collapsed first; a per-key check (row count and rule
     breaks) is then aggregated with map-side partial aggregation and joined
     back, so a key carrying very many rows is never gathered into one task.
     """
@@ -43,7 +43,7 @@ def checked(df: DataFrame, name: str) -> DataFrame:
     out_of_range = F.lit(False)
     for c in ints:
         out_of_range = out_of_range | (F.col(c) < INT_MIN) | (F.col(c) > INT_MAX)
-    verdict = rows.groupBy(*key).agg(
+    key_check = rows.groupBy(*key).agg(
         F.count(F.lit(1)).alias("_rows"),
         F.max((F.length("page_title") > TITLE_LENGTH).cast("int")).alias("_long"),
         F.max(out_of_range.cast("int")).alias("_range"),
@@ -54,7 +54,7 @@ def checked(df: DataFrame, name: str) -> DataFrame:
         .when(F.col("_range") == 1, F.lit("int_range"))
     )
     return (
-        rows.join(verdict.withColumn("_reason", reason), key)
+        rows.join(key_check.withColumn("_reason", reason), key)
         .withColumn("_ok", F.col("_reason").isNull())
         .drop("_rows", "_long", "_range")
     )

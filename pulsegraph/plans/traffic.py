@@ -45,7 +45,7 @@ def view_lines_parsed(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def malformed_view_lines(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Lines whose count is missing or not an integer (the original check): ``line_id, line, reason``."""
+    """Lines whose count is missing or not an integer (the legacy check): ``line_id, line, reason``."""
     bad = malformed_count_lines(read_table(spark, tables_dir, "view_lines"))
     if out_dir:
         tf.write_lines(bad, out_dir)
@@ -164,7 +164,7 @@ def outlier_episode_report(spark: SparkSession, tables_dir: str, out_dir: str |
 
 
 def outlier_episodes_legacy(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Episodes as originally emitted: each page's last episode is lost."""
+    """Episodes as the legacy output emitted them: each page's last episode is lost."""
     return det.outlier_episodes(_records(spark, tables_dir), drop_last=True)
 
 

@@ -82,7 +82,7 @@ def strict_rejects(lines: DataFrame) -> DataFrame:
 
 
 def malformed_count_lines(lines: DataFrame) -> DataFrame:
-    """Lines failing the original count check only.
+    """Lines failing the legacy count check only.
 
     ``missing_count`` when there are fewer than three fields, ``bad_count`` when
     the third field is not entirely ``[+-]?\\d+``. Times, extra fields and the

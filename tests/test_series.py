@@ -98,3 +98,23 @@ def test_results_do_not_depend_on_order_or_partitioning(spark, sf001):
         a = sorted(tuple(r) for r in fn(v).collect())
         b = sorted(tuple(r) for r in fn(shuffled).collect())
         assert a == b
+
+
+def test_day_chunks_equal_one_chunk(spark):
+    from pulsegraph.operators import series as s
+
+    # Made-up series: one row every three days, a dense day with copies, and a sparse tail.
+    start = datetime(2024, 1, 1)
+    rows = [("p", start + timedelta(days=3 * i), v) for i, v in enumerate([5, 900, 7, 3000, 1, 1, 20000, 4])]
+    rows += [("p", start + timedelta(days=30, hours=h), 10 + h) for h in range(24)] * 2
+    rows += [("q", start + timedelta(hours=7 * i), (i * 37) % 11) for i in range(60)]
+    v = frame(spark, rows)
+
+    def collect(chunk, newest_first):
+        f = s.previous_frames(v, 5, newest_first=newest_first, chunk_seconds=chunk)
+        return sorted((r.page_title, r.ts, r.views, tuple(r.prev), r.mult) for r in f.collect())
+
+    for newest_first in (False, True):
+        whole = collect(10**9, newest_first)
+        assert collect(86_400, newest_first) == whole
+        assert collect(3_600, newest_first) == whole

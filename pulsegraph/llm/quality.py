@@ -7,6 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pulsegraph.functions.once import evaluate_once
 from pulsegraph.llm.words import words
 
 SYMBOLS = "#*$%&|<>"
@@ -116,4 +117,4 @@ def judged(docs: DataFrame, rules: tuple[Rule, ...] = RULES, *carried: str) -> D
 def keep_good(docs: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
     """The rows of ``docs`` that pass every rule, columns unchanged."""
     whole = docs.select(F.struct("*").alias("row"), F.col("doc_id").alias("doc_id"), F.col("text").alias("text"))
-    return judged(whole, rules, "row").where("kept").select("row.*")
+    return evaluate_once(judged(whole, rules, "row"), ["row"], kept=F.col("kept")).where("kept").select("row.*")

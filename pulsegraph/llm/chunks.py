@@ -52,18 +52,37 @@ class Texts:
         self.bounds = bounds - bounds[0]
 
 
+def squeezed(values: np.ndarray) -> bytes:
+    """The bytes of ``values``, compressed with all first bytes together, then all second ones, and so on."""
+    raw = np.ascontiguousarray(values).view(np.uint8).reshape(-1, values.itemsize).T.tobytes()
+    return len(raw).to_bytes(8, "little") + pa.compress(raw, "zstd", asbytes=True)
+
+
+def unsqueezed(block: bytes, kind: str) -> np.ndarray:
+    """The numbers, of type ``kind``, that :func:`squeezed` was given."""
+    size = int.from_bytes(block[:8], "little")
+    raw = np.frombuffer(pa.decompress(block[8:], size, "zstd", asbytes=True), np.uint8)
+    return np.ascontiguousarray(raw.reshape(np.dtype(kind).itemsize, -1).T).view(kind).ravel()
+
+
 def blocks(chunk: int, shard: np.ndarray, shards: int, **columns: np.ndarray) -> dict[str, list]:
     """Rows of ``chunk, shard`` and each column's values for that shard as bytes, for every shard."""
     order = np.argsort(shard, kind="stable")
-    cuts = np.searchsorted(shard[order], np.arange(shards + 1))
+    cuts = np.searchsorted(shard[order], np.arange(1, shards))
     rows = {"chunk": [chunk] * shards, "shard": list(range(shards))}
     for name, values in columns.items():
-        values = np.ascontiguousarray(values[order])
-        rows[name] = [values[a:b].tobytes() for a, b in zip(cuts[:-1], cuts[1:])]
+        rows[name] = [squeezed(part) for part in np.split(values[order], cuts)]
     return rows
 
 
 def joined(column: pa.ChunkedArray, kind: str) -> tuple[np.ndarray, np.ndarray]:
     """The numbers of all blocks of ``column`` side by side, and how many each block had."""
-    parts = [np.frombuffer(b.as_py(), kind) for b in column]
+    parts = [unsqueezed(b.as_py(), kind) for b in column]
     return (np.concatenate(parts) if parts else np.zeros(0, kind)), np.array([len(p) for p in parts], np.int64)
+
+
+def steps(values: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """What each value adds to the one before it; those at ``starts`` stay as they are."""
+    found = np.diff(values, prepend=values[:1])
+    found[starts] = values[starts]
+    return found

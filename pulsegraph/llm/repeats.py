@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from pulsegraph.llm.chunks import Texts, blocks, chunked, joined
+from pulsegraph.llm.chunks import Texts, blocks, chunked, joined, squeezed, unsqueezed
 
 GRAM = 32
 #: Odd multipliers that mix bits.
@@ -180,7 +180,7 @@ def repeated_spans(docs: DataFrame, least: int = 100, per_chunk: int = 2048) ->
         asked = np.zeros(len(gram), bool)
         asked[first[sizes[group] > 1]] = True
         cuts = np.cumsum(counts)[:-1]
-        pick = lambda mask: [a[m].tobytes() for a, m in zip(np.split(at, cuts), np.split(mask, cuts))]
+        pick = lambda mask: [squeezed(a[m]) for a, m in zip(np.split(at, cuts), np.split(mask, cuts))]
         return pa.table({"chunk": table["chunk"], "shard": table["shard"], "again": pick(again), "asked": pick(asked)})
 
     def show(table: pa.Table, replies: pa.Table) -> pa.Table:
@@ -188,12 +188,12 @@ def repeated_spans(docs: DataFrame, least: int = 100, per_chunk: int = 2048) ->
         padded = np.concatenate([np.zeros(width, np.uint8), texts.data, np.zeros(least, np.uint8)])
         rows: dict[str, list] = {c: [] for c in ("chunk", "shard", "at", "n_left", "n_right", "around")}
         for shard, asked in zip(replies["shard"].to_pylist(), replies["asked"]):
-            at = np.frombuffer(asked.as_py(), np.uint32).astype(np.int64)
+            at = unsqueezed(asked.as_py(), "u4").astype(np.int64)
             doc = np.searchsorted(texts.bounds, at, "right") - 1
             n_left, n_right = np.minimum(at - texts.bounds[doc], width), np.minimum(texts.bounds[doc + 1] - at, least)
             around = padded[at[:, None] + np.arange(width + least)]
             for name, values in (("at", at.astype(np.uint32)), ("n_left", n_left.astype(np.uint8)), ("n_right", n_right.astype(np.uint16)), ("around", around)):
-                rows[name].append(values.tobytes())
+                rows[name].append(squeezed(values.ravel()))
             rows["chunk"].append(replies["chunk"][0].as_py())
             rows["shard"].append(shard)
         return pa.table(rows, schema=pa.schema([("chunk", pa.int64()), ("shard", pa.int64()), *((c, pa.binary()) for c in ("at", "n_left", "n_right", "around"))]))
@@ -209,7 +209,7 @@ def repeated_spans(docs: DataFrame, least: int = 100, per_chunk: int = 2048) ->
         far, near = repeat_reach(around[:, :width][:, ::-1], right, n_left.astype(np.int64), n_right.astype(np.int64), least)
         start, end, hit = (at - far).astype(np.uint32), (at - near + least).astype(np.uint32), far >= 0
         cuts = np.cumsum(counts)[:-1]
-        pick = lambda values: [a[m].tobytes() for a, m in zip(np.split(values, cuts), np.split(hit, cuts))]
+        pick = lambda values: [squeezed(a[m]) for a, m in zip(np.split(values, cuts), np.split(hit, cuts))]
         return pa.table({"chunk": table["chunk"], "start": pick(start), "end": pick(end)})
 
     sent = texts.groupBy("chunk").applyInArrow(announce, "chunk bigint, shard bigint, gram binary, around binary, at binary")
@@ -220,7 +220,7 @@ def repeated_spans(docs: DataFrame, least: int = 100, per_chunk: int = 2048) ->
         .applyInArrow(show, "chunk bigint, shard bigint, at binary, n_left binary, n_right binary, around binary")
     )
     compared = shown.groupBy("shard").applyInArrow(compare, "chunk bigint, start binary, end binary")
-    empty = F.lit(b"")
+    empty = F.lit(squeezed(np.zeros(0, np.uint32)))
     spans = compared.select("chunk", empty.alias("again"), "start", "end").unionByName(
         settled.select("chunk", "again", empty.alias("start"), empty.alias("end"))
     )

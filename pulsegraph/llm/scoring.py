@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from pulsegraph.llm.chunks import blocks, chunked, joined
+from pulsegraph.llm.chunks import blocks, chunked, joined, squeezed, steps
 
 MIX = np.uint64(0x9E3779B97F4A7C15)
 #: Words that no text can hold, since words have no white space.
@@ -119,17 +119,18 @@ def score_texts(docs: DataFrame, learn: Column, per_chunk: int = 2048) -> DataFr
 
     def ask(table: pa.Table) -> pa.Table:
         own = Bigrams(table, shards)
-        high = own.pair >> np.uint64(16)  # the low bits chose the shard
-        rows = blocks(
-            table["chunk"][0].as_py(), own.pair_shard, shards,
-            low=high.astype(np.uint32), high=(high >> np.uint64(32)).astype(np.uint16), seen=own.seen.astype(np.uint32),
-        )
-        return pa.table(rows)
+        # The low bits chose the shard. In its block hashes ascend, and their steps are short numbers.
+        order, high = own.pair_order, own.pair >> np.uint64(16)
+        starts = np.flatnonzero(np.diff(own.pair_shard[order], prepend=-1))
+        step = np.empty_like(high)
+        step[order] = steps(high[order], starts)
+        return pa.table(blocks(table["chunk"][0].as_py(), own.pair_shard, shards, step=step, seen=own.seen.astype(np.uint32)))
 
     def count(table: pa.Table) -> pa.Table:
         table = table.sort_by("chunk")
-        (low, sizes), (high, _), (seen, _) = (joined(table[c], k) for c, k in (("low", "u4"), ("high", "u2"), ("seen", "u4")))
-        keys = low.astype(np.uint64) | high.astype(np.uint64) << np.uint64(32)
+        (step, sizes), (seen, _) = joined(table["step"], "u8"), joined(table["seen"], "u4")
+        cuts = np.cumsum(sizes)[:-1]
+        keys = np.concatenate([np.cumsum(part, dtype=np.uint64) for part in np.split(step, cuts)])
         model = SortedTable(keys, seen.astype(np.int64))
         place = model.find(keys)
         counts = model.values[place]
@@ -138,7 +139,7 @@ def score_texts(docs: DataFrame, learn: Column, per_chunk: int = 2048) -> DataFr
         mine = np.zeros(len(keys), bool)
         mine[learned[np.unique(place[learned], return_index=True)[1]]] = True
         found = np.stack([counts, mine], 1).astype(np.uint32)
-        replies = [part.tobytes() for part in np.split(found, np.cumsum(sizes)[:-1])]
+        replies = [squeezed(part.ravel()) for part in np.split(found, cuts)]
         return pa.table({
             "chunk": table["chunk"], "shard": table["shard"], "kind": ["pair"] * len(table), "found": replies,
             "totals": pa.array([_first_four(model.values)] * len(table), pa.list_(pa.int64())),
@@ -165,7 +166,7 @@ def score_texts(docs: DataFrame, learn: Column, per_chunk: int = 2048) -> DataFr
         totals = [int(words[:, 0].sum()), int((words[:, 0] > 0).sum()), int(words[:, 1].sum()), *_first_four(words[:, 1]), int((words[:, 1] > 2).sum())]
         return pa.table({
             "chunk": table["chunk"], "shard": table["shard"], "kind": ["word"] * len(table),
-            "found": [part.tobytes() for part in np.split(found, np.cumsum(sizes)[:-1])],
+            "found": [squeezed(part.ravel()) for part in np.split(found, np.cumsum(sizes)[:-1])],
             "totals": pa.array([totals] * len(table), pa.list_(pa.int64())),
         })
 
@@ -192,7 +193,7 @@ def score_texts(docs: DataFrame, learn: Column, per_chunk: int = 2048) -> DataFr
         return pa.table({"doc_id": own.doc_id, **dict(zip(names, columns))})
 
     binary = lambda *names: "chunk bigint, shard bigint, " + ", ".join(f"{c} binary" for c in names)
-    asked = texts.groupBy("chunk").applyInArrow(ask, binary("low", "high", "seen"))
+    asked = texts.groupBy("chunk").applyInArrow(ask, binary("step", "seen"))
     counted = asked.groupBy("shard").applyInArrow(count, REPLY)
     told = texts.groupBy("chunk").cogroup(counted.groupBy("chunk")).applyInArrow(tell, binary("name", "seen", "before", "n1", "n2", "n3"))
     replies = counted.unionByName(told.groupBy("shard").applyInArrow(total, REPLY))

@@ -9,6 +9,8 @@ then rounded into whole copies.
 
 from __future__ import annotations
 
+import math
+
 import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -76,18 +78,28 @@ def tilted_rates(sizes: DataFrame, targets: DataFrame, tolerance: float = 1e-9)
 def _copies_by_size(rates: DataFrame, most: int) -> DataFrame:
     """Whole copies for all documents of one source and size together.
 
-    From the longest size down, each takes the number of copies that brings the
-    source's words closest to what the rates ask for so far, so the shortest
-    documents leave an error of about their own length.
+    From the longest size down, each takes about as many copies as the rates ask for
+    so far, but leaves no more to the shorter ones than they can give. The shortest
+    documents then leave an error of about their own length, unless one document
+    makes up most of its source.
     """
 
     def run(rows: pd.DataFrame) -> pd.DataFrame:
         rows = rows.sort_values("size", ascending=False)
-        owed, copies = 0.0, []
-        for size, n, rate in zip(rows["size"], rows["n"], rows["rate"]):
+        words = rows["size"] * rows["n"]
+        left, room, owed, copies = float((words * rows["rate"]).sum()), most * int(words.sum()), 0.0, []
+        for size, n, rate in zip(rows["size"].tolist(), rows["n"].tolist(), rows["rate"].tolist()):
+            if not size:
+                copies.append(round(n * rate))
+                continue
             owed += size * n * rate
-            copies.append(min(max(round(owed / size), 0), most * n) if size else round(n * rate))
+            room -= most * size * n
+            bounds = [min(max(x / size, 0), most * n) for x in (owed, left, left - room)]
+            choices = {f(x) for x in bounds for f in (math.floor, math.ceil)}
+            miss = lambda c: max(c * size - left, left - c * size - room, 0.0)
+            copies.append(min(choices, key=lambda c: (miss(c), abs(c * size - owed), c)))
             owed -= size * copies[-1]
+            left -= size * copies[-1]
         return rows.assign(copies=copies)[["source", "size", "n", "copies"]]
 
     return rates.groupBy("source").applyInPandas(run, "source string, size bigint, n bigint, copies bigint")

@@ -11,13 +11,14 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def _sum(arr: str) -> str:
-    return f"aggregate({arr}, 0L, (acc, v) -> acc + v)"
-
-
 def trailing_mean(prev: str, k: int) -> Column:
-    """``(x[i-k] + ... + x[i-1]) div k``; NULL without a full frame."""
-    return F.expr(f"CASE WHEN size({prev}) = {k} THEN {_sum(prev)} div {k} END")
+    """``(x[i-k] + ... + x[i-1]) div k``; NULL without a full frame.
+
+    The mean of 64-bit counts fits 64 bits but their sum may not, so quotients and
+    remainders are summed apart.
+    """
+    parts = f"aggregate({prev}, 0L, (acc, v) -> acc + v div {k}) + aggregate({prev}, 0L, (acc, v) -> acc + v % {k}) div {k}"
+    return F.expr(f"CASE WHEN size({prev}) = {k} THEN {parts} END")
 
 
 def k_distance(prev: str, x: str, k: int) -> Column:

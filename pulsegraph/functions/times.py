@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 #: Timestamp text form used by the hourly view files and every text export.
 TEXT_TIME_FORMAT = "yyyy-MM-dd HH:mm:ss"
 
-_DATED_NAME = r"^pagecounts-(\d{8}-\d{2})\d{4}"
+_DATED_NAME = r"^pagecounts-(\d{8}-\d{2})(?:\d{4})?(?!\d)"
 _EPOCH_NAME = r"^(\d+)\.gz$"
 
 
@@ -17,20 +19,22 @@ def hour_from_file_name(file_name: Column) -> Column:
 
     ``pagecounts-YYYYMMDD-HHMMSS.gz`` gives the date and hour (the minutes and
     seconds of the name are noise); ``<epoch seconds>.gz`` gives the epoch
-    floored to the hour. Any folder part of the name is ignored.
+    floored to the hour. Any folder part of the name is ignored. A name without an
+    hour, or with an impossible date, gives NULL. Names are in UTC, whatever zone
+    the session uses.
     """
     base = F.regexp_extract(file_name, r"([^/]*)$", 1)
     dated = F.regexp_extract(base, _DATED_NAME, 1)
     epoch = F.regexp_extract(base, _EPOCH_NAME, 1).try_cast("bigint")
     return (
-        F.when(dated != "", F.to_timestamp(dated, "yyyyMMdd-HH"))
+        F.when(dated != "", F.try_to_timestamp(F.concat(dated, F.lit("+0000")), F.lit("yyyyMMdd-HHxx")))
         .when(epoch.isNotNull(), F.timestamp_seconds(epoch - F.pmod(epoch, F.lit(3600))))
     )
 
 
 def parse_text_time(text: Column) -> Column:
-    """Strict ``yyyy-MM-dd HH:mm:ss`` parse in the session zone; NULL when it does not parse."""
-    return F.try_to_timestamp(text, F.lit(TEXT_TIME_FORMAT))
+    """Strict ``yyyy-MM-dd HH:mm:ss`` parse as UTC; NULL when it does not parse."""
+    return F.try_to_timestamp(F.concat(text, F.lit("+0000")), F.lit(TEXT_TIME_FORMAT + "xx"))
 
 
 def format_text_time(ts: Column) -> Column:
@@ -46,14 +50,13 @@ def to_hour(value) -> Column:
 def ts_lit(value) -> Column:
     """A UTC timestamp literal from a naive ``datetime`` (read as UTC) or ``yyyy-MM-dd HH:mm:ss`` text.
 
-    Text is cast in the session zone (UTC), so the driver's local zone never
-    shifts the value.
+    Neither the session's zone nor the driver's shifts the value.
     """
     if isinstance(value, Column):
         return value
-    if hasattr(value, "strftime"):
-        value = value.strftime("%Y-%m-%d %H:%M:%S")
-    return F.lit(str(value)).cast("timestamp")
+    if not isinstance(value, datetime):
+        value = datetime.fromisoformat(str(value))
+    return F.timestamp_seconds(F.lit(utc_epoch(value)))
 
 
 def utc_epoch(value) -> int:

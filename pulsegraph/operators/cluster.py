@@ -79,8 +79,10 @@ def kmeans_centres(points: DataFrame, k: int = CLUSTERS, max_iter: int = MAX_ITE
 
 
 def cluster_summary(points: DataFrame, centres: list[tuple[float, float]]) -> DataFrame:
-    """``cluster, centre_epoch, centre_views, size, cost``: one row per centre (numbered by ``x``)."""
+    """``cluster, centre_epoch, centre_views, size, cost``: one row per centre (numbered by ``x``), none without centres."""
     spark = points.sparkSession
+    if not centres:
+        return spark.createDataFrame([], "cluster int, centre_epoch double, centre_views double, size bigint, cost double")
     arr = literal_centres(centres)
     nearest = F.array_min(
         F.transform(

@@ -29,7 +29,8 @@ _OUT = ["page_title", "ts", "views"]
 def _exact_ratio_test(x: Column, base: Column, ratio: float, greater: bool) -> Column:
     """``x > ratio * base`` (or ``<``) in exact arithmetic, for a ratio given as a decimal."""
     num, den = float(ratio).as_integer_ratio()
-    lhs, rhs = x * F.lit(den), base * F.lit(num)
+    # Counts reach 64 bits, so their products need more.
+    lhs, rhs = (c.cast("decimal(20,0)") * F.lit(f).cast("decimal(17,0)") for c, f in ((x, den), (base, num)))
     return lhs > rhs if greater else lhs < rhs
 
 
@@ -157,9 +158,7 @@ def trending(
     """
     recent = recent_views(views, as_of, days)
     r = runs(recent)
-    w = Window.partitionBy("page_title")
-    # The minimum shares the exchange of the series window (same partitioning).
-    r = r.withColumn("_min", F.min("views").over(w)).filter(F.col("_min") >= min_views).drop("_min")
+    r = active_pages(r, min_views)
     f = previous_frames(recent, k, newest_first=True, run_table=r)
     scored = f.filter(F.size("prev") == k).withColumn("_s", scores.k_distance("prev", "views", k))
     summed = scored.groupBy("page_title").agg(F.sum(F.col("_s") * F.col("mult")).alias("kdistance"))

@@ -14,6 +14,10 @@ second copy: the archive already holds every hour partitioned by hour, so
 adding an hour to the archive adds it to the window, and expiring the hours
 at or before the latest hour minus the retention is the window's bound. This
 avoids rewriting five days of data every hour, and nothing is ever deleted.
+
+Each published hour also holds one row without a title, its mark. An hour that
+landed without English lines thus replaces what it held before and counts as the
+newest hour when it is; readers leave the marks out.
 """
 
 from __future__ import annotations
@@ -25,7 +29,6 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from pulsegraph.functions.times import ts_lit, utc_epoch
-from pulsegraph.operators.aggregates import ingest_stats
 
 log = logging.getLogger(__name__)
 
@@ -49,6 +52,17 @@ def _partitioned_write(df: DataFrame, path: str) -> None:
     )
 
 
+def with_marks(views: DataFrame, hours: DataFrame) -> DataFrame:
+    """``page_title, ts, views`` rows plus the mark of every hour (column ``ts``) of ``hours``."""
+    marks = hours.select(F.lit(None).cast("string").alias("page_title"), "ts", F.lit(None).cast("bigint").alias("views"))
+    return views.select("page_title", "ts", "views").unionByName(marks)
+
+
+def without_marks(published: DataFrame) -> DataFrame:
+    """The views among published rows."""
+    return published.filter(F.col("page_title").isNotNull()).select("page_title", "ts", "views")
+
+
 def retention_filter(views: DataFrame, newest: Column, days: int = RETENTION_DAYS) -> DataFrame:
     """Rows with ``newest - days < ts <= newest``."""
     cut = newest - F.make_interval(days=F.lit(days))
@@ -83,16 +97,15 @@ def publish_hour(views_hour: DataFrame, root: str, hour: datetime) -> dict:
     root = root.rstrip("/")
     epoch = utc_epoch(hour)
     obs = Observation(f"ingest_{epoch}")
-    observed = views_hour.observe(
-        obs, F.count(F.lit(1)).alias("pages_viewed"), F.sum("views").alias("total_views")
-    )
+    marked = with_marks(views_hour, views_hour.sparkSession.range(1).select(ts_lit(hour).alias("ts")))
+    observed = marked.observe(obs, F.count("page_title").alias("pages_viewed"), F.sum("views").alias("total_views"))
     _partitioned_write(observed, f"{root}/archive")
     stats = obs.get
     spark = views_hour.sparkSession
     if stats.get("pages_viewed", 0) == 0:
         log.warning("hour %s has no English lines", hour)
     written = spark.read.parquet(f"{root}/archive").filter(F.col("hour_epoch") == epoch)
-    written.select("page_title", "ts", "views").write.mode("overwrite").parquet(f"{root}/latest")
+    without_marks(written).write.mode("overwrite").parquet(f"{root}/latest")
     log_row = spark.range(1).select(
         ts_lit(hour).alias("ts"),
         F.lit(int(stats.get("pages_viewed") or 0)).cast("bigint").alias("pages_viewed"),
@@ -108,39 +121,44 @@ def read_latest(spark: SparkSession, root: str) -> DataFrame:
 
 
 def read_rolling(spark: SparkSession, root: str, days: int = RETENTION_DAYS) -> DataFrame:
-    """The rolling table as of the latest published hour: hours after it minus ``days``.
+    """The rolling table as of the newest published hour: hours after it minus ``days``.
 
     The bounds are on the partition column, so only the window's hours are read.
     """
-    root = root.rstrip("/")
-    newest = read_latest(spark, root).select(F.max("ts")).scalar()
-    rolling = spark.read.parquet(f"{root}/archive")
-    cut_epoch = F.unix_seconds(newest - F.make_interval(days=F.lit(days)))
-    return (
-        rolling.filter((F.col("hour_epoch") > cut_epoch) & (F.col("hour_epoch") <= F.unix_seconds(newest)))
-        .select("page_title", "ts", "views")
-    )
+    rolling = spark.read.parquet(f"{root.rstrip('/')}/archive")
+    newest = rolling.select(F.max("hour_epoch")).scalar()
+    return without_marks(rolling.filter(F.col("hour_epoch") > newest - days * 86400))
+
+
+def newest_hour(spark: SparkSession, root: str) -> Column:
+    """The newest published hour, whether or not it has views."""
+    return F.timestamp_seconds(spark.read.parquet(f"{root.rstrip('/')}/archive").select(F.max("hour_epoch")).scalar())
 
 
 def read_archive(spark: SparkSession, root: str) -> DataFrame:
-    return spark.read.parquet(f"{root.rstrip('/')}/archive").select("page_title", "ts", "views")
+    return without_marks(spark.read.parquet(f"{root.rstrip('/')}/archive"))
 
 
-def write_hours(views: DataFrame, root: str, start: datetime, end: datetime) -> dict:
-    """Write the hours of ``[start, end)`` into the archive at once, replacing only those hours.
+def write_hours(views: DataFrame, landed: DataFrame, root: str, start: datetime, end: datetime) -> dict:
+    """Write the ``landed`` hours of ``[start, end)`` into the archive at once, replacing only those hours.
 
     Per-hour stats of the written hours go to ``ingest_log`` by the same rule;
     they are read back from the archive so the input is computed only once.
     """
     root = root.rstrip("/")
     obs = Observation("backfill")
-    observed = views.observe(obs, F.count(F.lit(1)).alias("lines"), F.sum("views").alias("views"))
+    hours = landed.filter((F.col("ts") >= F.timestamp_seconds(F.lit(utc_epoch(start)))) & (F.col("ts") < F.timestamp_seconds(F.lit(utc_epoch(end)))))
+    marked = with_marks(views, hours.select("ts").distinct())
+    observed = marked.observe(obs, F.count("page_title").alias("lines"), F.sum("views").alias("views"))
     _partitioned_write(observed, f"{root}/archive")
     archive = views.sparkSession.read.parquet(f"{root}/archive")
     in_range = archive.filter(
         (F.col("hour_epoch") >= utc_epoch(start)) & (F.col("hour_epoch") < utc_epoch(end))
     )
-    _partitioned_write(ingest_stats(in_range.select("page_title", "ts", "views")), f"{root}/ingest_log")
+    stats = in_range.groupBy("ts").agg(
+        F.count("page_title").alias("pages_viewed"), F.coalesce(F.sum("views"), F.lit(0)).alias("total_views")
+    )
+    _partitioned_write(stats, f"{root}/ingest_log")
     return obs.get
 
 

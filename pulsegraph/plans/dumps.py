@@ -159,7 +159,7 @@ def range_backfill(spark: SparkSession, tables_dir: str, start=None, end=None, r
     views = src.english_views(raw).filter((F.col("ts") >= s) & (F.col("ts") < e))
     if root:
         bounds = spark.range(1).select(s.alias("s"), e.alias("e")).first()
-        pub.write_hours(views, root, bounds["s"], bounds["e"])
+        pub.write_hours(views, landed, root, bounds["s"], bounds["e"])
         gaps = pub.missing_hours(landed, s, e).orderBy("ts").collect()
         for row in gaps:
             log.warning("no dump for hour %s", row["ts"])

@@ -7,7 +7,7 @@ entities are decoded and line breaks kept. Only ``title``, ``ns``, ``id``,
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pulsegraph.schemas import WIKI_PAGE_XML
@@ -15,6 +15,11 @@ from pulsegraph.schemas import WIKI_PAGE_XML
 _XML_OPTIONS = {"ignoreSurroundingSpaces": "false", "mode": "PERMISSIVE"}
 
 
+def _blank_text(xml: Column) -> Column:
+    """A text element's content when it is only white space, which the XML parser drops; else empty."""
+    return F.regexp_extract(xml, r"<text(?:\s[^>]*[^>/])?>(\s+)</text>", 1)
+
+
 def parse_pages(pages: DataFrame, xml_column: str = "page_xml") -> DataFrame:
     """``page_id, page_title, ns, redirect_title, text`` per page element.
 
@@ -23,12 +28,12 @@ def parse_pages(pages: DataFrame, xml_column: str = "page_xml") -> DataFrame:
     """
     p = F.from_xml(F.col(xml_column), WIKI_PAGE_XML, _XML_OPTIONS)
     page_id = F.col("page_id") if "page_id" in pages.columns else F.col("_p.id")
-    return pages.select(page_id.alias("page_id"), p.alias("_p")).select(
+    return pages.select(page_id.alias("page_id"), xml_column, p.alias("_p")).select(
         "page_id",
         F.col("_p.title").alias("page_title"),
         F.col("_p.ns").alias("ns"),
         F.col("_p.redirect._title").alias("redirect_title"),
-        F.coalesce(F.col("_p.revision.text._VALUE"), F.lit("")).alias("text"),
+        F.coalesce(F.nullif(F.col("_p.revision.text._VALUE"), F.lit("")), _blank_text(F.col(xml_column))).alias("text"),
     )
 
 

@@ -134,11 +134,11 @@ def hourly_ingest(spark: SparkSession, tables_dir: str, hour=None, root: str | N
     """
     h = _hour(hour) if hour is not None else pub.last_full_hour()
     raw = _raw(spark, tables_dir)
-    hour_col = ts_lit(h)
-    landed = src.landings(raw).filter(F.col("ts") == hour_col)
-    views = src.english_views(raw).filter(F.col("ts") == hour_col)
+    # An hour has a few files at most; with their names in the scan's filter, other hours' lines stay unread.
+    files = [row["file_name"] for row in src.landings(raw).filter(F.col("ts") == ts_lit(h)).select("file_name").distinct().collect()]
+    views = src.english_views(raw.filter(F.col("file_name").isin(files)))
     if root:
-        if landed.limit(1).count() == 0:
+        if not files:
             log.warning("no dump landed for hour %s; nothing published", h)
         else:
             pub.publish_hour(views, root, h)

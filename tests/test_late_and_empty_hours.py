@@ -82,3 +82,12 @@ def test_texts_of_spaces_stay(spark):
     xml = '<page><title>T</title><ns>0</ns><id>1</id><revision><id>2</id><text xml:space="preserve">{}</text></revision></page>'
     pages = spark.createDataFrame([(1, xml.format("   ")), (2, xml.format("")), (3, xml.format(" a "))], "page_id bigint, page_xml string")
     assert {r["page_id"]: r["text"] for r in parse_pages(pages).collect()} == {1: "   ", 2: "", 3: " a "}
+
+
+def test_rounds_leave_the_edges_where_they_are(spark):
+    edges = graph._placed(spark.range(2000).selectExpr("id % 50 AS src", "id AS dst", "1.0D AS w"))
+    ranks = spark.range(50).selectExpr("id", "0.15D AS rank").checkpoint()
+    found = edges.join(ranks.selectExpr("id AS src", "rank").hint("merge"), "src")
+    assert found.count() == 2000
+    # The ranks' exchange is the only one.
+    assert found._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1

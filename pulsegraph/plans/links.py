@@ -155,3 +155,40 @@ def rank_vs_traffic(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
     ranks = pagerank_by_title(spark, tables_dir)
     return ranks.join(totals, "page_title", "left").select("page_title", "rank", "total_views")
+
+
+def page_rank_trend(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
+    """Each trending page with its link degrees and how many distinct red links it has.
+
+    Tells spikes that links may drive from those that come from searches. Pages
+    that share a title pool their links; the three counts are NULL when no page
+    matches the traffic title.
+    """
+    pages, titles, edges = _graph(spark, tables_dir)
+    red = lk.extracted_links(pages).join(titles.select(F.col("page_title").alias("target")), "target", "left_anti")
+    reds = red.groupBy("page_title").agg(F.count_distinct("target").alias("red_links"))
+    linked = g.degrees(edges, titles).join(reds, "page_title", "left").select(
+        F.col("page_title").alias("_page"), "in_degree", "out_degree", F.coalesce("red_links", F.lit(0)).alias("red_links")
+    )
+    trending = trending_report(spark, tables_dir, as_of).withColumn("_page", _page_form("page_title"))
+    return trending.join(linked, "_page", "left").select("page_title", "kdistance", "in_degree", "out_degree", "red_links")
+
+
+def category_daily_views(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """``category, day, n_pages, views``: daily traffic of each article category.
+
+    A page counts fully in each of its categories, and once in a category however
+    often it names it. Views are summed per page and day before they meet categories.
+    """
+    category = F.regexp_extract("span", r"^Category:([^|]*)", 1).alias("category")
+    member = lk.link_spans(_pages(spark, tables_dir)).select("page_title", category).filter("category != ''").distinct()
+    views = views_from_lines(read_table(spark, tables_dir, "view_lines"))
+    daily = (
+        views.groupBy("page_title", F.to_date("ts").alias("day"))
+        .agg(F.sum("views").alias("views"))
+        .groupBy(_page_form("page_title").alias("page_title"), "day")
+        .agg(F.sum("views").alias("views"))
+    )
+    return member.join(daily, "page_title").groupBy("category", "day").agg(
+        F.count(F.lit(1)).alias("n_pages"), F.sum("views").cast("bigint").alias("views")
+    )

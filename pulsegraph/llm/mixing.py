@@ -58,11 +58,13 @@ def tilted_rates(sizes: DataFrame, targets: DataFrame, tolerance: float = 1e-9)
     """
     state = targets.withColumn("multiplier", F.when((F.col("target") > 0) & (F.col("source_size") > 0), F.lit(1.0)))
     while True:
-        mass = F.sum(F.col("n") * F.col("size") * F.exp("multiplier"))
+        # Whole numbers are summed before they are tilted, so the order of rows can't change a digit.
+        mass = F.sum(F.col("n") * F.col("size")) * F.exp("multiplier")
         sums = (
             sizes.join(state.select(F.col("source").alias("of"), "multiplier"), F.col("source").eqNullSafe(F.col("of")))
-            .groupBy("of")
+            .groupBy("of", "multiplier")
             .agg(mass.alias("curvature"))
+            .drop("multiplier")
         )
         state = (
             state.join(sums, F.col("source").eqNullSafe(F.col("of")), "left")
@@ -144,6 +146,6 @@ def mixed(docs: DataFrame, weights: tuple[int, ...] = (5, 2, 1), share: float =
     taken = mix(docs, weights, share, most).groupBy(F.col("doc_id").alias("taken_id")).agg(F.max("copies").alias("taken_copies"))
     return (
         docs.join(taken, F.col("doc_id").eqNullSafe(F.col("taken_id")))
-        .withColumn("taken_copies", F.explode(F.expr("sequence(1, cast(taken_copies as int))")))
+        .withColumn("taken_copies", F.explode(F.array_repeat(F.lit(1), F.col("taken_copies").cast("int"))))
         .select(*(docs[c] for c in docs.columns))
     )

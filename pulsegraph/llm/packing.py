@@ -23,12 +23,15 @@ PIECES = "doc_id bigint, piece int, start bigint, length bigint, ids_crc32 bigin
 #: How the vocabulary's texts were split before merging.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+#: The vocabulary's one special token. Its id follows the merged ones; a text that spells it gets that id.
+SPECIAL = "<|endoftext|>"
+
 
 @cache
 def _encoding(path: str) -> tiktoken.Encoding:
     with open(path, "rb") as lines:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-    return tiktoken.Encoding("byte-level", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+    return tiktoken.Encoding("byte-level", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={SPECIAL: len(ranks)})
 
 
 def cut(n: int, room: int) -> list[tuple[int, int]]:
@@ -50,7 +53,7 @@ def token_pieces(docs: DataFrame, ranks: str, room: int = 1024) -> DataFrame:
         for batch in batches:
             rows: list[tuple] = []
             for name, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-                ids = np.append(encode(text.as_py() or ""), END).astype("<u4")
+                ids = np.append(encode(text.as_py() or "", allowed_special="all"), END).astype("<u4")
                 rows += [(name, k, a, n, zlib.crc32(ids[a : a + n])) for k, (a, n) in enumerate(cut(len(ids), room))]
             columns = zip(*rows) if rows else [[]] * 5
             kinds = (pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64())

@@ -17,19 +17,32 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+#: Most spans of equal document counts that ids are cut into before chunking.
+SPANS = 64
+
 
 def chunked(docs: DataFrame, per_chunk: int = 2048) -> tuple[DataFrame, int]:
     """``(chunk, doc_id, text, rest)`` with null texts as empty ones, and the number of chunks.
 
     ``rest`` is a struct of all other columns.
 
-    Chunks are equal ranges of doc_id, so they follow its order; evenly spread ids
-    give about ``per_chunk`` documents each. Null ids come first, in chunk -1.
+    Chunks are ranges of doc_id, so they follow its order, with about ``per_chunk``
+    documents each. The ids are first cut at ``SPANS`` approximate quantiles, so a few
+    far ids leave the others spread; each span is then cut into equal ranges. Null ids
+    come first, in chunk -1.
     """
     n, low, high = docs.agg(F.count("*"), F.min("doc_id"), F.max("doc_id")).first()
     chunks = max(1, math.ceil(n / per_chunk))
-    width = 1 if low is None else max(1, math.ceil((high - low + 1) / chunks))
-    place = F.floor((F.col("doc_id").cast("decimal(20,0)") - F.lit(low or 0)) / F.lit(width)).cast("long")
+    spans = min(SPANS, chunks)
+    inner = [k / spans for k in range(1, spans)]
+    cuts = docs.agg(F.percentile_approx("doc_id", inner)).first()[0] if inner else None
+    starts = sorted({low or 0, *(cuts or [])})
+    parts = math.ceil(chunks / len(starts))
+    widths = [max(1, math.ceil((b - a) / parts)) for a, b in zip(starts, [*starts[1:], (high or 0) + 1])]
+    exact = lambda values: F.array(*(F.lit(v).cast("decimal(20,0)") for v in values))
+    span = F.size(F.filter(F.array(*map(F.lit, starts)), lambda s: s <= F.col("doc_id"))) - 1
+    ahead = F.col("doc_id").cast("decimal(20,0)") - F.get(exact(starts), span)
+    place = span * parts + F.floor(ahead / F.get(exact(widths), span)).cast("long")
     text = F.coalesce("text", F.lit("")).alias("text")
     rest = F.struct(F.lit(0).alias("_"), *(c for c in docs.columns if c not in ("doc_id", "text"))).alias("rest")
     return docs.select(F.coalesce(place, F.lit(-1)).cast("long").alias("chunk"), "doc_id", text, rest), chunks

@@ -14,6 +14,7 @@ import xxhash
 from pyspark.sql import functions as F
 
 from pulsegraph.llm import chats, languages, mixing, packing, pages, quality, repeats, scoring, search, simhash
+from pulsegraph.llm.chunks import chunked
 
 SCHEMA = "doc_id bigint, text string, lang string, source string, n_chars bigint, chunk string, rest int"
 WORD = r"[^\x20\x09-\x0d]+"
@@ -26,7 +27,7 @@ def _texts() -> list[str | None]:
     shared = text(60)
     found = [text(rng.randint(1, 150)) for _ in range(40)]
     found += [f"{text(9)} {shared} {text(12)}" for _ in range(8)] + [f"{shared}\n{shared}", found[0], found[1] + " end", "Tab\tand\x0bVT", "x" * 400]
-    return [*found, None, "", " \n ", "One", "one two", text(3000), found[0], "a b c a b c a b c\nline\nline"]
+    return [*found, None, "", " \n ", "One", "one two", "one<|endoftext|>two", text(3000), found[0], "a b c a b c a b c\nline\nline"]
 
 
 @pytest.fixture(scope="module")
@@ -59,6 +60,14 @@ def test_repeats_match_a_scan_of_all_strings(docs):
     assert {r["doc_id"]: r["text"] for r in left.collect()} == {d: e[0].decode("utf-8", "ignore") for d, e in expected.items()}
 
 
+def test_chunks_stay_small_when_a_few_ids_lie_far_away(spark):
+    ids = spark.range(4000).union(spark.range(10**15, 10**15 + 3)).select(F.col("id").alias("doc_id"), F.lit("a").alias("text"))
+    found, _ = chunked(ids, per_chunk=100)
+    sizes = found.groupBy("chunk").agg(F.count("*").alias("n"), F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).orderBy("chunk").collect()
+    assert max(r["n"] for r in sizes) <= 250
+    assert all(a["high"] < b["low"] for a, b in zip(sizes, sizes[1:]))
+
+
 def test_prefix_intervals_form_a_tree():
     first, last, depth, parent = repeats.prefix_intervals(np.array([2, 5, 5, 0, 3]))
     assert sorted(zip(first, last, depth, parent)) == [(0, 3, 2, 0), (1, 3, 5, 2), (4, 5, 3, 0)]
@@ -165,6 +174,7 @@ def test_mix_meets_targets_and_repeats_nothing_too_often(docs):
         longest = max(r["size"] for r in found if r["source"] == source)
         assert abs(taken - target) <= (longest / 2 if longest > size / 2 else 20)
     assert all(0 <= r["copies"] <= 2 for r in found)
+    assert 0 in {r["copies"] for r in found}
     assert mixing.mixed(docs).count() == sum(r["copies"] for r in found)
 
 

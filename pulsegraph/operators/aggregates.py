@@ -9,14 +9,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pulsegraph.session import broadcast_if_small
-
 #: Hours whose sketch estimate is below this are recounted exactly.
 EXACT_RECOUNT_BELOW = 1000
 #: log2 of the HyperLogLog sketch's buckets: 2^16 buckets give a relative standard error near 0.4%.
 DISTINCT_LG_K = 16
-#: Most hours ever broadcast as a filter list; hours are bounded by the time span.
-MAX_BROADCAST_HOURS = 1_000_000
 
 
 def total_views(views: DataFrame) -> DataFrame:
@@ -101,9 +97,7 @@ def distinct_titles_per_hour(views: DataFrame) -> DataFrame:
     est = views.groupBy("ts").agg(
         F.hll_sketch_estimate(F.hll_sketch_agg("page_title", DISTINCT_LG_K)).alias("_est")
     )
-    small = broadcast_if_small(
-        est.filter(F.col("_est") < EXACT_RECOUNT_BELOW).select("ts"), MAX_BROADCAST_HOURS
-    )
+    small = est.filter(F.col("_est") < EXACT_RECOUNT_BELOW).select("ts")
     exact = (
         views.join(small, "ts", "left_semi")
         .groupBy("ts")

@@ -2,7 +2,7 @@
 
 * ``latest/``   the most recently published hour only (replaced whole);
 * ``archive/``  every hour ever published, partitioned by ``hour_epoch``;
-* ``ingest_log/`` kept lines and summed views per hour, partitioned likewise;
+* ``ingest_log/`` per job and hour, kept lines and summed views, or that no file had landed;
 * the rolling table: the archive's hours after the latest hour minus five
   days, read through :func:`read_rolling`.
 
@@ -106,14 +106,50 @@ def publish_hour(views_hour: DataFrame, root: str, hour: datetime) -> dict:
         log.warning("hour %s has no English lines", hour)
     written = spark.read.parquet(f"{root}/archive").filter(F.col("hour_epoch") == epoch)
     without_marks(written).write.mode("overwrite").parquet(f"{root}/latest")
-    log_row = spark.range(1).select(
-        ts_lit(hour).alias("ts"),
-        F.lit(int(stats.get("pages_viewed") or 0)).cast("bigint").alias("pages_viewed"),
-        F.lit(int(stats.get("total_views") or 0)).cast("bigint").alias("total_views"),
+    found = {"pages_viewed": int(stats.get("pages_viewed") or 0), "total_views": int(stats.get("total_views") or 0)}
+    _log_hours(_log_row(spark, hour, True, **found), root, "hourly")
+    log.info("published %s: pages viewed %s, total views %s", hour, *found.values())
+    return {"ts": hour, **found}
+
+
+def _log_row(spark: SparkSession, hour: datetime, landed: bool, pages_viewed: int | None = None, total_views: int | None = None) -> DataFrame:
+    number = lambda n: F.lit(n).cast("bigint")
+    return spark.range(1).select(
+        ts_lit(hour).alias("ts"), F.lit(landed).alias("landed"), number(pages_viewed).alias("pages_viewed"), number(total_views).alias("total_views")
     )
-    _partitioned_write(log_row, f"{root}/ingest_log")
-    log.info("published %s: pages viewed %s, total views %s", hour, stats.get("pages_viewed"), stats.get("total_views"))
-    return {"ts": hour, "pages_viewed": stats.get("pages_viewed") or 0, "total_views": stats.get("total_views") or 0}
+
+
+def _log_hours(rows: DataFrame, root: str, job: str) -> None:
+    """Replace what ``job`` logged for the hours of ``rows``."""
+    _partitioned_write(rows, f"{root.rstrip('/')}/ingest_log/job={job}")
+
+
+def log_missing_hour(spark: SparkSession, root: str, hour: datetime) -> None:
+    """Log that ``hour`` had no landed file when it was to be published."""
+    log.warning("no dump landed for hour %s; nothing published", hour)
+    _log_hours(_log_row(spark, hour, False), root, "hourly")
+
+
+def read_log(spark: SparkSession, root: str) -> DataFrame:
+    """``job, ts, landed, pages_viewed, total_views``: what each job last logged for each hour.
+
+    ``job`` is ``hourly`` or ``backfill``; an hour without a landed file has no numbers.
+    """
+    return spark.read.parquet(f"{root.rstrip('/')}/ingest_log").select("job", "ts", "landed", "pages_viewed", "total_views")
+
+
+def name_tables(spark: SparkSession, root: str) -> None:
+    """Make ``latest``, ``archive`` and ``rolling`` under ``root`` readable by name, as views of the current database.
+
+    The views always show the folders' present state, so they need no refresh.
+    """
+    root = root.rstrip("/")
+    columns = "SELECT page_title, ts, views FROM"
+    archive = f"parquet.`{root}/archive`"
+    window = f"hour_epoch > (SELECT max(hour_epoch) FROM {archive}) - {RETENTION_DAYS * 86400}"
+    spark.sql(f"CREATE OR REPLACE VIEW latest AS {columns} parquet.`{root}/latest`")
+    spark.sql(f"CREATE OR REPLACE VIEW archive AS {columns} {archive} WHERE page_title IS NOT NULL")
+    spark.sql(f"CREATE OR REPLACE VIEW rolling AS {columns} {archive} WHERE page_title IS NOT NULL AND {window}")
 
 
 def read_latest(spark: SparkSession, root: str) -> DataFrame:
@@ -139,27 +175,22 @@ def read_archive(spark: SparkSession, root: str) -> DataFrame:
     return without_marks(spark.read.parquet(f"{root.rstrip('/')}/archive"))
 
 
-def write_hours(views: DataFrame, landed: DataFrame, root: str, start: datetime, end: datetime) -> dict:
-    """Write the ``landed`` hours of ``[start, end)`` into the archive at once, replacing only those hours.
+def write_hours(views: DataFrame, landed: DataFrame, root: str, start: int, end: int) -> None:
+    """Write the ``landed`` hours of ``[start, end)`` (epoch seconds) into the archive, replacing only those hours.
 
-    Per-hour stats of the written hours go to ``ingest_log`` by the same rule;
-    they are read back from the archive so the input is computed only once.
+    Every hour of the range is logged, landed or not. The numbers are read back from
+    the archive, so the input is computed only once.
     """
     root = root.rstrip("/")
-    obs = Observation("backfill")
-    hours = landed.filter((F.col("ts") >= F.timestamp_seconds(F.lit(utc_epoch(start)))) & (F.col("ts") < F.timestamp_seconds(F.lit(utc_epoch(end)))))
-    marked = with_marks(views, hours.select("ts").distinct())
-    observed = marked.observe(obs, F.count("page_title").alias("lines"), F.sum("views").alias("views"))
-    _partitioned_write(observed, f"{root}/archive")
-    archive = views.sparkSession.read.parquet(f"{root}/archive")
-    in_range = archive.filter(
-        (F.col("hour_epoch") >= utc_epoch(start)) & (F.col("hour_epoch") < utc_epoch(end))
-    )
-    stats = in_range.groupBy("ts").agg(
-        F.count("page_title").alias("pages_viewed"), F.coalesce(F.sum("views"), F.lit(0)).alias("total_views")
-    )
-    _partitioned_write(stats, f"{root}/ingest_log")
-    return obs.get
+    first, last = (F.timestamp_seconds(F.lit(t)) for t in (start, end))
+    hours = landed.filter((F.col("ts") >= first) & (F.col("ts") < last)).select("ts").distinct()
+    _partitioned_write(with_marks(views, hours), f"{root}/archive")
+    spark = views.sparkSession
+    written = spark.read.parquet(f"{root}/archive").filter((F.col("hour_epoch") >= start) & (F.col("hour_epoch") < end))
+    stats = written.groupBy("ts").agg(F.count("page_title").alias("pages_viewed"), F.coalesce(F.sum("views"), F.lit(0)).alias("total_views"))
+    landed_rows = hours.join(stats, "ts").select("ts", F.lit(True).alias("landed"), "pages_viewed", "total_views")
+    missing = missing_hours(hours, first, last).select("ts", F.lit(False).alias("landed"))
+    _log_hours(landed_rows.unionByName(missing, allowMissingColumns=True), root, "backfill")
 
 
 def last_full_hour() -> datetime:

@@ -70,7 +70,9 @@ def loadable(df: DataFrame, name: str) -> DataFrame:
 
 
 def replace_table(df: DataFrame, name: str, root: str) -> dict:
-    """Replace table ``name`` under ``root`` and write its quarantined rows aside.
+    """Replace table ``name`` of the current database and write its quarantined rows aside.
+
+    The table's files lie under ``root``; anyone who shares the catalog reads it by name.
 
     Returns and logs the counts of loaded and quarantined rows.
     """
@@ -86,7 +88,7 @@ def replace_table(df: DataFrame, name: str, root: str) -> dict:
     good = c.filter("_ok").select(*cols)
     for col in ints:
         good = good.withColumn(col, F.col(col).cast("int"))
-    good.write.mode("overwrite").parquet(f"{root.rstrip('/')}/{name}")
+    good.write.mode("overwrite").option("path", f"{root.rstrip('/')}/{name}").saveAsTable(name)
     c.filter(~F.col("_ok")).select(*cols, F.col("_reason").alias("reason")).write.mode("overwrite").parquet(
         f"{root.rstrip('/')}/_quarantine/{name}"
     )

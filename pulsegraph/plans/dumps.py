@@ -9,12 +9,12 @@ landing counts and its repeated lines all count.
 
 from __future__ import annotations
 
-import logging
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pulsegraph.functions.titles import canonical_title
 from pulsegraph.functions.times import format_text_time, to_hour, ts_lit
 from pulsegraph.operators import aggregates as agg
 from pulsegraph.operators import detection as det
@@ -23,9 +23,6 @@ from pulsegraph.session import read_table
 from pulsegraph.sources import dumps as src
 from pulsegraph.sources import text_formats as tf
 
-log = logging.getLogger(__name__)
-
-
 def _raw(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "dump_lines")
 
@@ -119,9 +116,20 @@ def retention_window(spark: SparkSession, tables_dir: str, hour=None, days: int
     ``hour`` defaults to the newest landed hour.
     """
     raw = _raw(spark, tables_dir)
-    views = src.english_views(raw)
     newest = src.landings(raw).select(F.max("ts")).scalar() if hour is None else to_hour(ts_lit(hour))
-    return pub.retention_filter(views, newest, days)
+    window = src.lines_between(raw, newest - F.make_interval(days=F.lit(days)), newest + F.expr("INTERVAL 1 HOUR"))
+    return pub.retention_filter(src.english_views(window), newest, days)
+
+
+def ingest_hour(raw: DataFrame, hour: datetime, root: str | None = None) -> DataFrame:
+    """Ingest one hour of ``raw`` lines, wherever they were read from; see :func:`hourly_ingest`."""
+    lines = src.lines_between(raw, ts_lit(hour), ts_lit(hour) + F.expr("INTERVAL 1 HOUR"))
+    views = src.english_views(lines)
+    if root and src.landings(lines).isEmpty():
+        pub.log_missing_hour(raw.sparkSession, root, hour)
+    elif root:
+        pub.publish_hour(views, root, hour)
+    return views
 
 
 def hourly_ingest(spark: SparkSession, tables_dir: str, hour=None, root: str | None = None) -> DataFrame:
@@ -132,16 +140,20 @@ def hourly_ingest(spark: SparkSession, tables_dir: str, hour=None, root: str | N
     :mod:`pulsegraph.operators.publish`); an hour with no landed file changes no
     table and is logged as missing.
     """
-    h = _hour(hour) if hour is not None else pub.last_full_hour()
-    raw = _raw(spark, tables_dir)
-    # An hour has a few files at most; with their names in the scan's filter, other hours' lines stay unread.
-    files = [row["file_name"] for row in src.landings(raw).filter(F.col("ts") == ts_lit(h)).select("file_name").distinct().collect()]
-    views = src.english_views(raw.filter(F.col("file_name").isin(files)))
-    if root:
-        if not files:
-            log.warning("no dump landed for hour %s; nothing published", h)
-        else:
-            pub.publish_hour(views, root, h)
+    return ingest_hour(_raw(spark, tables_dir), _hour(hour) if hour is not None else pub.last_full_hour(), root)
+
+
+def backfill(raw: DataFrame, start=None, end=None, root: str | None = None) -> DataFrame:
+    """Backfill hours of ``raw`` lines, wherever they were read from; see :func:`range_backfill`."""
+    everything = start is None and end is None
+    if everything and not root:
+        return src.english_views(raw)
+    s, e = _range(src.landings(raw), start, end)
+    first, last = raw.sparkSession.range(1).select(F.unix_seconds(s), F.unix_seconds(e)).first()
+    lines = raw if everything else src.lines_between(raw, F.timestamp_seconds(F.lit(first)), F.timestamp_seconds(F.lit(last)))
+    views = src.english_views(lines)
+    if root and first is not None:
+        pub.write_hours(views, src.landings(lines), root, first, last)
     return views
 
 
@@ -150,20 +162,48 @@ def range_backfill(spark: SparkSession, tables_dir: str, start=None, end=None, r
 
     The range defaults to the whole UTC days spanned by the landed files. With
     ``root``, the hours are written into the archive (replacing only hours of
-    the range), per-hour stats go to ``ingest_log`` and hours without a dump are
-    logged; they are not retried.
+    the range), and ``ingest_log`` gets a row for every hour of the range: its
+    numbers, or that no dump had landed. Missing hours are not retried.
     """
-    raw = _raw(spark, tables_dir)
-    landed = src.landings(raw).select("ts")
-    s, e = _range(landed, start, end)
-    views = src.english_views(raw).filter((F.col("ts") >= s) & (F.col("ts") < e))
-    if root:
-        bounds = spark.range(1).select(s.alias("s"), e.alias("e")).first()
-        pub.write_hours(views, landed, root, bounds["s"], bounds["e"])
-        gaps = pub.missing_hours(landed, s, e).orderBy("ts").collect()
-        for row in gaps:
-            log.warning("no dump for hour %s", row["ts"])
-    return views
+    return backfill(_raw(spark, tables_dir), start, end, root)
+
+
+def archive_landed_dumps(spark: SparkSession, dumps_dir: str, root: str) -> DataFrame:
+    """Build the archive under ``root`` from a folder of landed gzip dumps: ``page_title, ts, views``.
+
+    Every hour that a file name gives is taken; files without an hour are skipped.
+    A rerun replaces each landed hour, also when it now has no English lines.
+    """
+    backfill(src.read_pagecounts(spark, dumps_dir), root=root)
+    return pub.read_archive(spark, root)
+
+
+def ingest_log_report(spark: SparkSession, tables_dir: str, root: str) -> DataFrame:
+    """Check what the ingest jobs logged under ``root`` against the archive there and the dumps.
+
+    One row for each job and hour it logged: ``job, ts, landed, pages_viewed,
+    total_views``, the rows and views that the archive holds now, and ``matches``,
+    whether log, archive and dumps agree.
+    """
+    held = pub.read_archive(spark, root).groupBy("ts").agg(F.count("*").alias("archive_lines"), F.sum("views").alias("archive_views"))
+    dumps = ingest_stats(spark, tables_dir).toDF("ts", "_lines", "_views")
+    logged = pub.read_log(spark, root).join(held, "ts", "left").fillna(0, ["archive_lines", "archive_views"]).join(dumps, "ts", "left")
+    same = lambda *names: F.col(names[0]).eqNullSafe(F.col(names[1])) & F.col(names[0]).eqNullSafe(F.col(names[2]))
+    agree = same("archive_lines", "pages_viewed", "_lines") & same("archive_views", "total_views", "_views")
+    return logged.select(
+        "job", "ts", "landed", "pages_viewed", "total_views", "archive_lines", "archive_views",
+        F.when(F.col("landed"), agree).otherwise(F.col("archive_lines") == 0).alias("matches"),
+    )
+
+
+def canonical_title_views(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """English views per real page and hour, its differently encoded titles merged: ``page_title, ts, views, n_forms``.
+
+    Each form of a title is summed first, so it is decoded once per hour.
+    """
+    forms = src.english_views(_raw(spark, tables_dir)).groupBy("page_title", "ts").agg(F.sum("views").alias("views"))
+    merged = forms.withColumn("page_title", canonical_title(F.col("page_title"))).groupBy("page_title", "ts")
+    return merged.agg(F.sum("views").cast("bigint").alias("views"), F.count("*").alias("n_forms"))
 
 
 def views_tsv_export(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -8,9 +8,12 @@ import uuid
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from pulsegraph.functions.titles import page_form
 from pulsegraph.operators import graph as g
 from pulsegraph.operators import links as lk
 from pulsegraph.operators.aggregates import total_views
+from pulsegraph.operators.components import connected_components
+from pulsegraph.operators.detection import BAND_HIGH, band_anomalies
 from pulsegraph.plans.traffic import trending_report
 from pulsegraph.session import checkpoint_dir, read_table
 from pulsegraph.sources import text_formats as tf
@@ -133,14 +136,9 @@ def pagerank_fixed_rounds(spark: SparkSession, tables_dir: str, rounds: int = 10
     return _ranks_by_title(spark, tables_dir, rounds)
 
 
-def _page_form(title_col: str) -> F.Column:
-    """Traffic titles use ``_`` for spaces; page titles use spaces."""
-    return F.replace(F.col(title_col), F.lit("_"), F.lit(" "))
-
-
 def trending_with_rank(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
     """Each trending page with its PageRank (NULL when no ranked page matches)."""
-    trending = trending_report(spark, tables_dir, as_of).withColumn("_page", _page_form("page_title"))
+    trending = trending_report(spark, tables_dir, as_of).withColumn("_page", page_form(F.col("page_title")))
     ranks = pagerank_by_title(spark, tables_dir).select(F.col("page_title").alias("_page"), "rank")
     return trending.join(ranks, "_page", "left").select("page_title", "kdistance", "rank")
 
@@ -150,7 +148,7 @@ def rank_vs_traffic(spark: SparkSession, tables_dir: str) -> DataFrame:
     views = views_from_lines(read_table(spark, tables_dir, "view_lines"))
     totals = (
         total_views(views)
-        .groupBy(_page_form("page_title").alias("page_title"))
+        .groupBy(page_form(F.col("page_title")).alias("page_title"))
         .agg(F.sum("total_views").cast("bigint").alias("total_views"))
     )
     ranks = pagerank_by_title(spark, tables_dir)
@@ -170,7 +168,7 @@ def page_rank_trend(spark: SparkSession, tables_dir: str, as_of=None) -> DataFra
     linked = g.degrees(edges, titles).join(reds, "page_title", "left").select(
         F.col("page_title").alias("_page"), "in_degree", "out_degree", F.coalesce("red_links", F.lit(0)).alias("red_links")
     )
-    trending = trending_report(spark, tables_dir, as_of).withColumn("_page", _page_form("page_title"))
+    trending = trending_report(spark, tables_dir, as_of).withColumn("_page", page_form(F.col("page_title")))
     return trending.join(linked, "_page", "left").select("page_title", "kdistance", "in_degree", "out_degree", "red_links")
 
 
@@ -186,9 +184,54 @@ def category_daily_views(spark: SparkSession, tables_dir: str) -> DataFrame:
     daily = (
         views.groupBy("page_title", F.to_date("ts").alias("day"))
         .agg(F.sum("views").alias("views"))
-        .groupBy(_page_form("page_title").alias("page_title"), "day")
+        .groupBy(page_form(F.col("page_title")).alias("page_title"), "day")
         .agg(F.sum("views").alias("views"))
     )
     return member.join(daily, "page_title").groupBy("category", "day").agg(
         F.count(F.lit(1)).alias("n_pages"), F.sum("views").cast("bigint").alias("views")
     )
+
+
+def redirect_merged_views(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Traffic credited to the article that redirects lead to.
+
+    Returns ``page_title, total_views, redirect_views`` (the part from other titles)
+    and ``n_titles`` (the titles that brought lines). A title whose redirects run in
+    a circle keeps its views; of pages that share a title, the smallest id decides.
+    """
+    pages = _pages(spark, tables_dir).filter("page_title IS NOT NULL").groupBy("page_title")
+    redirects = pages.agg(F.min_by("redirect_title", "page_id").alias("to")).filter("to IS NOT NULL")
+    ends = g.redirect_ends(redirects).withColumnRenamed("page_title", "title")
+    views = total_views(views_from_lines(read_table(spark, tables_dir, "view_lines")))
+    titles = views.groupBy(page_form(F.col("page_title")).alias("title")).agg(F.sum("total_views").alias("v"))
+    moved = titles.join(ends, "title", "left").withColumn("page_title", F.coalesce("to", "title"))
+    return moved.groupBy("page_title").agg(
+        F.sum("v").cast("bigint").alias("total_views"),
+        F.sum(F.when(F.col("title") != F.col("page_title"), F.col("v")).otherwise(0)).cast("bigint").alias("redirect_views"),
+        F.count("*").alias("n_titles"),
+    )
+
+
+def linked_spike_events(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pages that spike in the same hour and link to each other, directly or in a chain.
+
+    Returns ``ts, event`` (the event's smallest title), ``page_title, views`` (the page's
+    largest spike then) and ``n_pages`` (the event's pages, two or more).
+    """
+    _, titles, edges = _graph(spark, tables_dir)
+    flagged = band_anomalies(views_from_lines(read_table(spark, tables_dir, "view_lines")))
+    spikes = (
+        flagged.filter(F.col("views") > BAND_HIGH * F.col("baseline"))
+        .groupBy("ts", page_form(F.col("page_title")).alias("page_title"))
+        .agg(F.max("views").alias("views"))
+        .join(titles, "page_title", "left_semi")
+    )
+    # Spikes are few, so edges are first cut to those that leave a spiking page.
+    at = lambda side: spikes.select("ts", F.col("page_title").alias(side))
+    linked = edges.join(at("src_title"), "src_title").join(at("dst_title"), ["ts", "dst_title"])
+    node = lambda side: F.struct("ts", F.col(side).alias("page_title")).alias(side)
+    events = connected_components(linked.select(node("src_title"), node("dst_title"))).select(
+        "node.ts", "node.page_title", F.col("root.page_title").alias("event")
+    )
+    sizes = events.groupBy("ts", "event").agg(F.count("*").alias("n_pages"))
+    return events.join(spikes, ["ts", "page_title"]).join(sizes, ["ts", "event"]).select("ts", "event", "page_title", "views", "n_pages")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import datetime
+from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -231,18 +232,32 @@ def hourly_cluster_cost(spark: SparkSession, tables_dir: str, centres: list[tupl
 
 # ---------------------------------------------------------------- keyed result tables
 
-def result_tables_load(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+def result_tables_load(spark: SparkSession, tables_dir: str, root: str | None = None, as_of: datetime | str | None = None) -> DataFrame:
     """Load views, outlier episodes and trending scores into three keyed tables.
 
     Returns the loadable ``views`` table (``page_title, timestamp, views int``).
-    With ``root``, replaces the three tables there and reports the quarantined
-    row counts of each.
+    With ``root``, replaces the tables ``views``, ``anomalies`` and ``trending`` of the
+    current database, whose files lie there, and reports the quarantined row counts of each.
     """
     views = _views(spark, tables_dir).withColumnRenamed("ts", "timestamp")
     if root:
         episodes = det.outlier_episodes(_records(spark, tables_dir))
         v = _views(spark, tables_dir)
-        trending = det.trending(v, _as_of(v, None))
+        trending = det.trending(v, _as_of(v, as_of))
         for name, df in (("views", views), ("anomalies", episodes), ("trending", trending)):
             rt.replace_table(df, name, root)
     return rt.loadable(views, "views")
+
+
+def result_tables_lookup(spark: SparkSession, tables_dir: str, root: str | None = None, as_of: datetime | str | None = None) -> DataFrame:
+    """Load the three result tables, then read them by name: one row for each page in any of them.
+
+    ``page_title, total_views, last_seen`` come from ``views``, ``episodes`` (0 when none)
+    and ``highest_value`` from ``anomalies``, ``kdistance`` from ``trending``. ``root``
+    defaults to a fresh folder under the session's checkpoint folder.
+    """
+    result_tables_load(spark, tables_dir, root or f"{checkpoint_dir(spark).rstrip('/')}/result-tables-{uuid4().hex}", as_of)
+    views = spark.table("views").groupBy("page_title").agg(F.sum("views").alias("total_views"), F.max("timestamp").alias("last_seen"))
+    peaks = spark.table("anomalies").groupBy("page_title").agg(F.count("*").alias("episodes"), F.max("highest_value").alias("highest_value"))
+    joined = views.join(peaks, "page_title", "full").join(spark.table("trending"), "page_title", "full")
+    return joined.fillna(0, ["episodes"]).select("page_title", "total_views", "last_seen", "episodes", "highest_value", "kdistance")

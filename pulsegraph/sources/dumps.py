@@ -8,21 +8,16 @@ twice, and only the latest landing of an hour counts.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pulsegraph.functions.once import evaluate_once
 from pulsegraph.functions.times import hour_from_file_name
-from pulsegraph.session import broadcast_if_small
 from pulsegraph.sources.view_lines import INTEGER_FIELD
 
 #: The project code of the English Wikipedia in the dumps; ``EN``, ``en.b`` or ``en.d`` are other projects.
 ENGLISH = "en"
 
-#: Upper bound on landings broadcast to every task. Landings grow with the time
-#: span (one or two per hour), not with the data volume.
-MAX_BROADCAST_LANDINGS = 200_000
-
 
 def dump_fields(raw: DataFrame) -> DataFrame:
     """Every raw line as typed fields.
@@ -59,6 +54,16 @@ def landings(raw: DataFrame) -> DataFrame:
     )
 
 
+def lines_between(raw: DataFrame, start: Column, end: Column) -> DataFrame:
+    """The lines of all files whose hour lies in ``[start, end)``.
+
+    The files' names, one or two for each hour asked for, become a filter of the
+    scan, so the lines of other hours stay unread.
+    """
+    names = landings(raw).filter((F.col("ts") >= start) & (F.col("ts") < end)).select("file_name").distinct()
+    return raw.filter(F.col("file_name").isin([row["file_name"] for row in names.collect()]))
+
+
 def latest_landings(raw: DataFrame) -> DataFrame:
     """For each hour, its latest landing (latest ``landed_at``, then greatest file name)."""
     w = Window.partitionBy("ts").orderBy(F.desc("landed_at"), F.desc("file_name"))
@@ -74,11 +79,10 @@ def latest_landings(raw: DataFrame) -> DataFrame:
 def keep_latest_landing(raw_or_fields: DataFrame, raw: DataFrame | None = None) -> DataFrame:
     """Rows of ``raw_or_fields`` that belong to their hour's latest landing.
 
-    The landing table is small (bounded by the hours covered), so it is
-    broadcast after a size check; past the bound the semi join shuffles.
+    The landing table is bounded by the hours covered; adaptive execution
+    broadcasts it when its measured size allows.
     """
-    latest = latest_landings(raw if raw is not None else raw_or_fields)
-    latest = broadcast_if_small(latest.select("file_name", "landed_at"), MAX_BROADCAST_LANDINGS)
+    latest = latest_landings(raw if raw is not None else raw_or_fields).select("file_name", "landed_at")
     return raw_or_fields.join(latest, ["file_name", "landed_at"], "left_semi")
 
 
@@ -110,7 +114,7 @@ def read_pagecounts(spark: SparkSession, path: str) -> DataFrame:
     Bytes are kept exactly: each line is read as bytes and decoded later as
     Latin-1. A gzip file is read by one task; parallelism comes from many files.
     """
-    df = spark.read.format("text").load(path).select(
+    df = spark.read.format("text").option("lineSep", "\n").load(path).select(
         F.col("value").cast("binary").alias("line"),
         F.col("_metadata.file_name").alias("file_name"),
         F.col("_metadata.file_modification_time").alias("landed_at"),

@@ -24,7 +24,7 @@ TOKEN = re.compile(
     r"|<[!?][^>]*>",
     re.DOTALL | re.IGNORECASE,
 )
-ATTRIBUTE = re.compile(r"""\b(class|id|role|hidden|aria-hidden)\b(?:\s*=\s*("[^"]*"|'[^']*'|[^\s>]+))?""", re.IGNORECASE)
+ATTRIBUTE = re.compile(r"""([^\s/>=]+)(?:\s*=\s*("[^"]*"|'[^']*'|[^\s>]+))?""")
 #: Tags that do not end a block.
 INLINE = set("a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr".split())
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
@@ -36,6 +36,8 @@ ASIDE_NAMES = set(
     "replies share sharing sidebar social sponsor sponsored subscribe toolbar widget alert complementary contentinfo search".split()
 )
 MAIN = {"article", "main"}
+#: Tags around all of a page; nothing they say of themselves drops its text.
+WHOLE = {"html", "head", "body"}
 COMMON = frozenset(STOP_WORDS)
 
 LONG, LINKED, COMMON_SHARE = 70, 0.33, 0.08
@@ -55,14 +57,13 @@ class Block:
 def _is_aside(tag: str, rest: str, in_article: bool) -> bool:
     if tag in ASIDE and not (tag == "header" and in_article):
         return True
-    for name, value in ATTRIBUTE.findall(rest):
-        value = value.strip("\"'").lower()
-        if name.lower() == "hidden" or (name.lower() == "aria-hidden" and value == "true"):
-            return True
-        names = set(re.split(r"[^a-z]+", value)) & ASIDE_NAMES
-        if names - {"header"} or (names and not in_article):
-            return tag not in MAIN and tag != "body"
-    return False
+    if tag in WHOLE:
+        return False
+    found = {name.lower(): value.strip("\"'").lower() for name, value in ATTRIBUTE.findall(rest)}
+    if "hidden" in found or found.get("aria-hidden") == "true":
+        return True
+    names = set(re.split(r"[^a-z]+", " ".join(found.get(name, "") for name in ("class", "id", "role")))) & ASIDE_NAMES
+    return tag not in MAIN and bool(names - {"header"} or (names and not in_article))
 
 
 def blocks(page: str) -> list[Block]:

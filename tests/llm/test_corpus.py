@@ -255,6 +255,22 @@ def test_page_text_is_the_article(spark):
     assert found == {1: f"A & B {long} Next bold. Short.", 2: "", 3: "", 4: "", 5: long}
 
 
+STORY = "This is the first part of a story that has many of the words which are common in it."
+
+
+@pytest.mark.parametrize(
+    "tag, kept",
+    [
+        ('div style="overflow: hidden"', True), ("div title='hidden class=menu'", True), ("div data-hidden=1 data-id=menu", True), ('body style="overflow:hidden"', True),
+        ("article title='The hidden lake'", True), ("body hidden", True), ("div hidden", False), ('div class="x"HIDDEN=""', False), ("p aria-hidden = 'true'", False),
+        ("div aria-hidden=false", True), ("div title=x class=menu", False),
+    ],
+)
+def test_only_real_attributes_hide_page_text(tag, kept):
+    """The tags are made up."""
+    assert pages.main_text(f"<{tag}>{STORY}</{tag.split()[0]}>") == (STORY if kept else "")
+
+
 def test_search_finds_most_true_neighbours(spark):
     rng = np.random.default_rng(1)
     points = rng.normal(size=(600, 16))

@@ -9,8 +9,10 @@ from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import lru_cache
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -28,56 +30,84 @@ ATTRIBUTE = re.compile(r"""([^\s/>=]+)(?:\s*=\s*("[^"]*"|'[^']*'|[^\s>]+))?""")
 #: Tags that do not end a block.
 INLINE = set("a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr".split())
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
-#: Sections that never belong to an article's text, by tag and by words in their class, id or role.
-ASIDE = set("nav footer aside form menu dialog header".split())
+#: Sections that never belong to an article's text, by tag and by names in their class, id or role.
+ASIDE = set("nav footer aside menu dialog header".split())
 ASIDE_NAMES = set(
     "ad ads advert adverts advertisement banner breadcrumb breadcrumbs comment comments consent cookie cookies disqus "
     "footer gdpr header menu modal nav navbar navigation newsletter notice pager pagination popup promo promoted related "
     "replies share sharing sidebar social sponsor sponsored subscribe toolbar widget alert complementary contentinfo search".split()
 )
+#: Of these, the ones whose articles are not the page's either: comments, menus, adverts, notes in the margin.
+CLOSED = set(
+    "aside dialog ad ads advert adverts advertisement breadcrumb breadcrumbs comment comments disqus menu nav navbar navigation "
+    "pager pagination promo promoted related replies sponsor sponsored".split()
+)
+#: Words that may follow such a name without changing what it names: a menu-list is a menu, a search-result no search.
+HOLDERS = set(
+    "area articles bar block body box button buttons col column container content form icon icons info inner item items left links list "
+    "main media message outer posts primary right secondary section signup slot stories text top bottom unit widget widgets wrap wrapper".split()
+)
+#: Words that tell of a section elsewhere: has-sidebar.
+STATES = set("has have hide is no not show with without".split())
 MAIN = {"article", "main"}
 #: Tags around all of a page; nothing they say of themselves drops its text.
 WHOLE = {"html", "head", "body"}
 COMMON = frozenset(STOP_WORDS)
 
 LONG, LINKED, COMMON_SHARE = 70, 0.33, 0.08
+#: A form with this share of the page's text is a frame around the page.
+FRAME = 0.8
 
 
 @dataclass
 class Block:
-    """A run of text between block tags: its text, linked characters, article (0: none) and label, once decided."""
+    """A run of text between block tags: its text, linked characters, article and form (0: none) and label, once decided."""
 
     text: str
     linked: int
     article: int
+    form: int
     aside: bool
     good: bool | None = None
 
 
-def _is_aside(tag: str, rest: str, in_article: bool) -> bool:
-    if tag in ASIDE and not (tag == "header" and in_article):
-        return True
+@lru_cache(4096)
+def _section(name: str) -> str:
+    """The section that a class, id or role names, if any: ``comment`` for ``post-comment-list``."""
+    words = [w for w in re.split(r"[^a-z]+", name) if w]
+    while len(words) > 1 and words[-1] in HOLDERS:
+        words.pop()
+    return words[-1] if words and words[-1] in ASIDE_NAMES and not STATES.intersection(words) else ""
+
+
+def _aside(tag: str, rest: str, in_article: bool) -> int:
+    """0: may hold the page's text; 1: only in articles of its own; 2: not at all."""
     if tag in WHOLE:
-        return False
+        return 0
     found = {name.lower(): value.strip("\"'").lower() for name, value in ATTRIBUTE.findall(rest)}
     if "hidden" in found or found.get("aria-hidden") == "true":
-        return True
-    names = set(re.split(r"[^a-z]+", " ".join(found.get(name, "") for name in ("class", "id", "role")))) & ASIDE_NAMES
-    return tag not in MAIN and bool(names - {"header"} or (names and not in_article))
+        return 2
+    names = {tag} & ASIDE
+    if tag not in MAIN:
+        names |= {_section(name) for key in ("class", "id", "role") for name in found.get(key, "").split()} - {""}
+    if in_article and names == {"header"}:
+        return 0
+    return 2 if names & CLOSED else 1 if names else 0
 
 
 def blocks(page: str) -> list[Block]:
     """The text blocks of a page, in order, character references decoded, white space joined."""
     found: list[Block] = []
     text: list[str] = []
-    stack: list[tuple[str, int, bool]] = []
-    article, aside, articles, links, linked, at = 0, False, 0, 0, 0, 0
+    stack: list[tuple[str, int, int, int]] = []
+    article, form, aside, articles, forms, links, linked, at = 0, 0, 0, 0, 0, 0, 0, 0
+    frames: set[int] = set()
 
     def end() -> None:
         nonlocal linked
         whole = " ".join(html.unescape("".join(text)).split())
         if whole:
-            found.append(Block(whole, linked, article, aside))
+            found.append(Block(whole, linked, article, form, aside > 0))
         text.clear()
         linked = 0
 
@@ -100,24 +130,37 @@ def blocks(page: str) -> list[Block]:
                 end()
             for k in range(len(stack) - 1, -1, -1):
                 if stack[k][0] == tag:
-                    _, article, aside = stack[k]
+                    _, article, form, aside = stack[k]
                     del stack[k:]
                     break
         else:
-            own = _is_aside(tag, token["rest"], bool(article))
+            own = _aside(tag, token["rest"], bool(article))
             if tag not in INLINE:
                 end()
                 links = 0
             if tag not in VOID and (own or tag not in INLINE and tag not in ("p", "li", "tr", "td", "th", "dt", "dd", "option")):
-                stack.append((tag, article, aside))
-                aside = aside or own
-                if tag in MAIN and not article:
-                    articles += 1
-                    article = articles
+                stack.append((tag, article, form, aside))
+                aside = max(aside, own)
+                if tag == "form" and not form:
+                    forms += 1
+                    form = forms
+                elif tag in MAIN:
+                    frames.add(form)
+                    if aside == 1:
+                        article = aside = 0
+                    if not article:
+                        articles += 1
+                        article = articles
     # A page cut off inside a tag or a reference ends before it.
     rest = page[at:]
     add(re.sub(r"<[a-zA-Z/!][^>]*\Z", "", rest))
     end()
+    sizes = Counter[int]()
+    for b in found:
+        sizes[b.form] += 0 if b.aside else len(b.text)
+    frames |= {f for f, size in sizes.items() if size >= FRAME * sizes.total()}
+    for b in found:
+        b.aside = b.aside or b.form > 0 and b.form not in frames
     return found
 
 

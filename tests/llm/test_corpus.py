@@ -271,6 +271,27 @@ def test_only_real_attributes_hide_page_text(tag, kept):
     assert pages.main_text(f"<{tag}>{STORY}</{tag.split()[0]}>") == (STORY if kept else "")
 
 
+@pytest.mark.parametrize(
+    "page, kept",
+    [
+        ('<div class="content has-sidebar"><p>{}</div>', True), ('<div id="search-result">{}</div>', True), ('<div class="sidebar-right"><main>{}</main></div>', True),
+        ('<div id="search"><article>{}</article></div>', True), ("<form action=/><nav>Home</nav><article>{}</article></form>", True),
+        ("<a href=#c>Skip</a><form id=f><div class=menu>Home</div><div><p>{}</div></form>", True), ('<div class="page"><div class="sidebar"><p>{}</div></div>', False),
+        ('<div class="post-comments-list"><article>{}</article></div>', False), ("<nav class=x><article>{}</article></nav>", False), ('<div id="ad-3"><article>{}</article></div>', False),
+        ("<div hidden><article>{}</article></div>", False), ('<div class="main-menu dark"><p>{}</div>', False),
+    ],
+)
+def test_a_container_drops_only_what_is_not_the_page(page, kept):
+    """The pages are made up."""
+    found = pages.main_text(f"<html><body>{page.format(STORY)}</body></html>")
+    assert (STORY in found) == kept
+
+
+def test_forms_beside_the_text_are_dropped():
+    """The page is made up."""
+    assert pages.main_text(f"<body><div><p>{STORY}<p>{STORY}</div><form><p>{STORY}</form></body>") == f"{STORY} {STORY}"
+
+
 def test_search_finds_most_true_neighbours(spark):
     rng = np.random.default_rng(1)
     points = rng.normal(size=(600, 16))

@@ -19,9 +19,10 @@ from pyspark.sql import DataFrame
 
 from pulsegraph.llm.quality import STOP_WORDS
 
+#: Of a head's elements only the title has text of its own to skip, so a head needs no end tag.
 TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)"
-    r"|<(?P<hidden>script|style|noscript|template|svg|math|iframe|object|head|select|textarea|button)\b(?:\"[^\"]*\"|'[^']*'|[^>\"'])*+>.*?(?:</(?P=hidden)\s*>|\Z)"
+    r"|<(?P<hidden>script|style|noscript|template|svg|math|iframe|object|title|select|textarea|button)(?![\w:-])(?:\"[^\"]*\"|'[^']*'|[^>\"'])*+>.*?(?:</(?P=hidden)\s*>|\Z)"
     r"|<(?P<close>/?)(?P<tag>[a-z][\w:-]*)(?P<rest>(?:\"[^\"]*\"|'[^']*'|[^>\"'])*+)>"
     r"|<[!?][^>]*>",
     re.DOTALL | re.IGNORECASE,

@@ -287,6 +287,13 @@ def test_a_container_drops_only_what_is_not_the_page(page, kept):
     assert (STORY in found) == kept
 
 
+@pytest.mark.parametrize("end", ["</head><body>", "<body>", "", "</head>"])
+def test_a_head_may_lack_its_end_tag(end):
+    """The page is made up."""
+    head = '<html><head class="header"><meta charset=utf-8><title>The title of a page that is not in the text</title><style>p{}</style><link href=x>'
+    assert pages.main_text(f"{head}{end}<title-bar></title-bar><p>{STORY}</p></html>") == STORY
+
+
 def test_forms_beside_the_text_are_dropped():
     """The page is made up."""
     assert pages.main_text(f"<body><div><p>{STORY}<p>{STORY}</div><form><p>{STORY}</form></body>") == f"{STORY} {STORY}"

@@ -15,6 +15,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
+from tokenizers import Tokenizer
 
 END = 2
 PIECES = "doc_id bigint, piece int, start bigint, length bigint, ids_crc32 bigint"
@@ -34,6 +35,24 @@ def _encoding(path: str) -> tiktoken.Encoding:
     return tiktoken.Encoding("byte-level", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={SPECIAL: len(ranks)})
 
 
+@cache
+def _tokenizer(path: str) -> Tokenizer:
+    return Tokenizer.from_file(path.removesuffix(".tiktoken") + ".json")
+
+
+def encode(text: str, ranks: str) -> np.ndarray:
+    """The ids of a text.
+
+    The fast encoder gives up on a million white-space characters in a row. Such
+    texts go through the vocabulary's ``.json`` form beside ``ranks``: the same ids, slower.
+    """
+    fast = _encoding(ranks)
+    try:
+        return fast.encode_to_numpy(text, allowed_special="all")
+    except ValueError:
+        return np.array(_tokenizer(ranks).encode(text, add_special_tokens=False).ids, np.uint32)
+
+
 def cut(n: int, room: int) -> list[tuple[int, int]]:
     """``(start, length)`` of the pieces of ``n`` ids: all full but the first, which takes the rest."""
     first = n % room or min(n, room)
@@ -45,15 +64,14 @@ def token_pieces(docs: DataFrame, ranks: str, room: int = 1024) -> DataFrame:
 
     A document's ids are its text's, then the end id. Only documents longer than
     ``room`` are cut. A null text counts as empty and is one piece, the end id.
-    ``ranks`` is a file of the vocabulary's tokens in base64 with their ids.
+    ``ranks`` is a file of the vocabulary's tokens in base64 with their ids; see :func:`encode`.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = _encoding(ranks).encode_to_numpy
         for batch in batches:
             rows: list[tuple] = []
             for name, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-                ids = np.append(encode(text.as_py() or "", allowed_special="all"), END).astype("<u4")
+                ids = np.append(encode(text.as_py() or "", ranks), END).astype("<u4")
                 rows += [(name, k, a, n, zlib.crc32(ids[a : a + n])) for k, (a, n) in enumerate(cut(len(ids), room))]
             columns = zip(*rows) if rows else [[]] * 5
             kinds = (pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64())

@@ -195,6 +195,16 @@ def test_packing_keeps_every_token_in_gapless_sequences(docs):
     assert max(filled.values()) <= 1024
 
 
+def test_packing_takes_texts_with_endless_white_space(spark):
+    """The texts are made up. Runs just short of the limit and beyond it are cut into ids alike."""
+    ranks = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+    runs = {1: 999_000, 2: 1_000_000, 3: 1_200_000}
+    rows = spark.createDataFrame([(d, f"one<|endoftext|>{' ' * n}two") for d, n in runs.items()], "doc_id bigint, text string")
+    found = packing.token_pieces(rows, ranks).groupBy("doc_id").agg(F.sum("length")).collect()
+    lengths = dict(map(tuple, found))
+    assert {d: lengths[d] - runs[d] for d in runs} == dict.fromkeys(runs, len(packing.encode("one<|endoftext|>  two", ranks)) + 1 - 2)
+
+
 def test_bins_take_the_tightest_fit_and_close_the_fullest():
     bins = packing.Bins(10, 2)
     assert [bins.place(n) for n in (6, 5, 4, 9, 8, 1)] == [(0, 0), (1, 0), (0, 6), (2, 0), (3, 0), (3, 8)]

@@ -20,6 +20,8 @@ STOP_WORDS = (
     "der die das und ist nicht ein eine den dem von zu mit sich auf für im auch es an "
     "el los las del y por con para no su lo al como más o se"
 ).split()
+#: Codes of these languages, and of no known language.
+STOP_WORD_LANGUAGES = "en eng fr fra fre de deu ger es spa und".split()
 
 
 @dataclass(frozen=True)
@@ -50,12 +52,22 @@ RULES = (
 )
 
 
+def _has_stop_words(docs: DataFrame) -> Column:
+    """Whether common words can be told in a text: always, unless ``lang`` names a language without a list."""
+    if "lang" not in docs.columns:
+        return F.lit(True)
+    code = F.lower(F.regexp_extract(F.col("lang").cast("string"), "^[A-Za-z]+", 0))
+    return F.coalesce(code.isin("", *STOP_WORD_LANGUAGES), F.lit(True))
+
+
 def measured(docs: DataFrame, *carried: str) -> DataFrame:
     """``docs`` reduced to ``doc_id`` and the counts and ratios that rules may test.
 
     ``n_repeat_words`` counts the words inside any window of three words that
     occurs at least twice in the text. Windows are compared by a 64-bit hash;
     sorting the hashes with their positions brings equal ones together.
+    ``stop_ratio`` is null, and breaks no rule, where ``lang`` names a language
+    whose common words are not listed.
     """
     text = F.coalesce("text", F.lit(""))
     lines = F.filter(F.split(text, "\n"), lambda x: F.translate(x, SPACE_CHARS, "") != "")
@@ -66,6 +78,7 @@ def measured(docs: DataFrame, *carried: str) -> DataFrame:
         F.length(F.translate(text, SPACE_CHARS, "")).cast("long").alias("word_chars"),
         (F.length(text) - F.length(F.translate(text, SYMBOLS, ""))).cast("long").alias("n_symbols"),
         lines.alias("lines"),
+        _has_stop_words(docs).alias("listed"),
     )
     window = F.transform(
         F.slice("w", F.lit(1), F.greatest(F.size("w") - 2, F.lit(0))),
@@ -79,7 +92,7 @@ def measured(docs: DataFrame, *carried: str) -> DataFrame:
         F.size("w").cast("long").alias("n_words"),
         F.size("lines").cast("long").alias("n_lines"),
         (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long").alias("n_dup_lines"),
-        F.size(F.filter("w", lambda x: F.lower(x).isin(STOP_WORDS))).alias("n_stop_words"),
+        F.when(F.col("listed"), F.size(F.filter("w", lambda x: F.lower(x).isin(STOP_WORDS)))).alias("n_stop_words"),
         window.alias("h"),
     )
     repeats = F.size(F.array_distinct("h")) < F.size("h")
@@ -99,7 +112,7 @@ def measured(docs: DataFrame, *carried: str) -> DataFrame:
         ratio("word_chars", "n_words").alias("mean_word_chars"),
         ratio("n_symbols", "n_words").alias("symbol_ratio"),
         ratio("n_dup_lines", "n_lines").alias("dup_line_ratio"),
-        ratio("n_stop_words", "n_words").alias("stop_ratio"),
+        F.when(F.col("n_stop_words").isNotNull(), ratio("n_stop_words", "n_words")).alias("stop_ratio"),
     )
 
 
@@ -116,5 +129,5 @@ def judged(docs: DataFrame, rules: tuple[Rule, ...] = RULES, *carried: str) -> D
 
 def keep_good(docs: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
     """The rows of ``docs`` that pass every rule, columns unchanged."""
-    whole = docs.select(F.struct("*").alias("row"), F.col("doc_id").alias("doc_id"), F.col("text").alias("text"))
+    whole = docs.select(F.struct("*").alias("row"), F.col("doc_id").alias("doc_id"), F.col("text").alias("text"), *(c for c in docs.columns if c == "lang"))
     return evaluate_once(judged(whole, rules, "row"), ["row"], kept=F.col("kept")).where("kept").select("row.*")

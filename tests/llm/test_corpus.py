@@ -125,6 +125,17 @@ def test_quality_measures_match_plain_counts(docs):
     assert kept.count() == sum(len(re.findall(WORD, t)) >= 3 for t in rows.values())
 
 
+def test_common_words_count_only_in_languages_with_a_list(spark):
+    """The text is made up of Polish words."""
+    words = "dom woda rzeka drzewo kamień książka okno droga miasto wieczór jest oraz który przez bardzo".split()
+    text = " ".join(random.Random(2).choices(words, k=80))
+    langs = ["pl", "PL-pl", "ru", "en", "de_AT", "und", "", None]
+    rows = spark.createDataFrame([(i, text, lang) for i, lang in enumerate(langs)], "doc_id bigint, text string, lang string")
+    assert {r["doc_id"] for r in quality.keep_good(rows).collect()} == {0, 1, 2}
+    assert {r["doc_id"]: r["failed"] for r in quality.judged(rows).collect()} == {i: [] if i < 3 else ["stop_ratio"] for i in range(8)}
+    assert quality.keep_good(rows.drop("lang")).count() == 0
+
+
 def test_scores_match_a_plain_kneser_ney_model(docs):
     rows = _rows(docs)
     tokens = {d: [*re.findall(WORD, re.sub("[A-Z]", lambda m: m[0].lower(), t)), "</s>"] for d, t in rows.items()}

@@ -7,7 +7,17 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pulsegraph.llm import languages, mixing, packing, pages, quality, repeats, scoring, search, simhash
+from pulsegraph.llm import alignment, hosts, languages, mixing, packing, pages, quality, repeats, scoring, search, simhash, whitening
+from pulsegraph.llm.hosts import Rule
+
+#: Which parts of the web the corpus takes pages from.
+PAGE_RULES = (
+    Rule("allow", "com"),
+    Rule("block", "example.com", "/en/"),
+    Rule("allow", "www.example.com", "/en/"),
+    Rule("block", "net", "/es/"),
+    Rule("block", "net", "/fr/"),
+)
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -73,3 +83,29 @@ def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The 20 nearest rows of every vector whose id is divisible by 20."""
     return search.nearest(_table(spark, tables_dir, "embeddings"), F.col("vec_id") % 20 == 0)
+
+
+def whitened_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every vector on the eight main components of all vectors, one row for each component."""
+    vectors = _table(spark, tables_dir, "embeddings")
+    fit = whitening.fit_whitening(vectors)
+    explained = F.array(*map(F.lit, fit.explained.tolist())).cast("array<double>")
+    rows = whitening.whiten(vectors, fit).select("vec_id", "deviation", F.posexplode("whitened").alias("at", "whitened"))
+    return rows.select(
+        "vec_id", (F.col("at") + 1).alias("component"), F.lit(fit.n).cast("long").alias("n"), "deviation", "whitened",
+        F.get(explained, F.col("at")).alias("explained"), F.lit(fit.identity_error).alias("identity_error"),
+    )
+
+
+def aligned_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How the tokens of a byte-level and a sentence-piece vocabulary line up in every document."""
+    folder = os.environ["TOKENIZER_DIR"]
+    files = (os.path.join(folder, name) for name in ("byte_bpe_50k.json", "piece_bpe_32k.model"))
+    aligned = alignment.align_tokens(_table(spark, tables_dir, "documents"), *files)
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
+    return alignment.count_links(aligned.withColumn("groups_sha256", digest).drop("groups"))
+
+
+def judged_urls(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether every web page may be taken, by :data:`PAGE_RULES` and by what its host links to."""
+    return hosts.judge_urls(_table(spark, tables_dir, "pages"), PAGE_RULES)

@@ -41,10 +41,15 @@ def format_text_time(ts: Column) -> Column:
     return F.date_format(ts, TEXT_TIME_FORMAT)
 
 
+def floor_utc(ts: Column, seconds: int = 3600) -> Column:
+    """``ts`` floored to whole UTC hours (or days, with 86400), also in sessions whose zone is off by half an hour."""
+    epoch = F.unix_seconds(ts)
+    return F.timestamp_seconds(epoch - F.pmod(epoch, F.lit(seconds)))
+
+
 def to_hour(value) -> Column:
-    """A literal or column floored to the hour, as a timestamp."""
-    col = value if isinstance(value, Column) else F.lit(value).cast("timestamp")
-    return F.date_trunc("hour", col)
+    """A literal or column floored to the UTC hour, as a timestamp."""
+    return floor_utc(value if isinstance(value, Column) else F.lit(value).cast("timestamp"))
 
 
 def ts_lit(value) -> Column:

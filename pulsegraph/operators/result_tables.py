@@ -96,3 +96,8 @@ def replace_table(df: DataFrame, name: str, root: str) -> dict:
     c.unpersist()
     log.info("table %s: %s rows loaded, %s quarantined", name, counts.get("loaded"), counts.get("quarantined"))
     return counts
+
+
+def replace_trending(scores: DataFrame, root: str) -> None:
+    """Replace the SQL table ``trending`` (``page_title, kdistance``), whose files lie under ``root``, with every score."""
+    scores.write.mode("overwrite").option("path", f"{root.rstrip('/')}/trending").saveAsTable("trending")

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pulsegraph.functions.titles import canonical_title
-from pulsegraph.functions.times import format_text_time, to_hour, ts_lit
+from pulsegraph.functions.times import floor_utc, format_text_time, to_hour, ts_lit
 from pulsegraph.operators import aggregates as agg
 from pulsegraph.operators import detection as det
 from pulsegraph.operators import publish as pub
@@ -35,8 +35,8 @@ def _hour(value: datetime | str) -> datetime:
 
 def _span_days(landed: DataFrame) -> tuple[Column, Column]:
     """Default range: the whole UTC days spanned by the landed hours (scalar subqueries)."""
-    start = landed.select(F.date_trunc("day", F.min("ts"))).scalar()
-    end = landed.select(F.date_trunc("day", F.max("ts")) + F.expr("INTERVAL 1 DAY")).scalar()
+    start = landed.select(floor_utc(F.min("ts"), 86400)).scalar()
+    end = landed.select(floor_utc(F.max("ts"), 86400) + F.expr("INTERVAL 24 HOURS")).scalar()
     return start, end
 
 
@@ -121,14 +121,19 @@ def retention_window(spark: SparkSession, tables_dir: str, hour=None, days: int
     return pub.retention_filter(src.english_views(window), newest, days)
 
 
-def ingest_hour(raw: DataFrame, hour: datetime, root: str | None = None) -> DataFrame:
-    """Ingest one hour of ``raw`` lines, wherever they were read from; see :func:`hourly_ingest`."""
-    lines = src.lines_between(raw, ts_lit(hour), ts_lit(hour) + F.expr("INTERVAL 1 HOUR"))
-    views = src.english_views(lines)
-    if root and src.landings(lines).isEmpty():
+def ingest_hour(raw: DataFrame, hour: datetime, root: str | None = None, landed: DataFrame | None = None) -> DataFrame:
+    """Ingest one hour of ``raw`` lines, wherever they were read from; see :func:`hourly_ingest`.
+
+    ``landed`` is the table of landings where it is known without reading the lines.
+    """
+    first, end = ts_lit(hour), ts_lit(hour) + F.expr("INTERVAL 1 HOUR")
+    lines = src.lines_between(raw, first, end, landed)
+    files = src.landings(lines) if landed is None else landed.filter((F.col("ts") >= first) & (F.col("ts") < end))
+    views = src.english_views(lines, files)
+    if root and files.isEmpty():
         pub.log_missing_hour(raw.sparkSession, root, hour)
     elif root:
-        pub.publish_hour(views, root, hour)
+        pub.publish_hour(views, root, hour, files)
     return views
 
 
@@ -143,17 +148,21 @@ def hourly_ingest(spark: SparkSession, tables_dir: str, hour=None, root: str | N
     return ingest_hour(_raw(spark, tables_dir), _hour(hour) if hour is not None else pub.last_full_hour(), root)
 
 
-def backfill(raw: DataFrame, start=None, end=None, root: str | None = None) -> DataFrame:
-    """Backfill hours of ``raw`` lines, wherever they were read from; see :func:`range_backfill`."""
+def backfill(raw: DataFrame, start=None, end=None, root: str | None = None, landed: DataFrame | None = None) -> DataFrame:
+    """Backfill hours of ``raw`` lines, wherever they were read from; see :func:`range_backfill`.
+
+    ``landed`` is the table of landings where it is known without reading the lines.
+    """
     everything = start is None and end is None
     if everything and not root:
-        return src.english_views(raw)
-    s, e = _range(src.landings(raw), start, end)
+        return src.english_views(raw, landed)
+    files = src.landings(raw) if landed is None else landed
+    s, e = _range(files, start, end)
     first, last = raw.sparkSession.range(1).select(F.unix_seconds(s), F.unix_seconds(e)).first()
-    lines = raw if everything else src.lines_between(raw, F.timestamp_seconds(F.lit(first)), F.timestamp_seconds(F.lit(last)))
-    views = src.english_views(lines)
+    lines = raw if everything else src.lines_between(raw, F.timestamp_seconds(F.lit(first)), F.timestamp_seconds(F.lit(last)), landed)
+    views = src.english_views(lines, landed)
     if root and first is not None:
-        pub.write_hours(views, src.landings(lines), root, first, last)
+        pub.write_hours(views, files, root, first, last)
     return views
 
 
@@ -171,13 +180,23 @@ def range_backfill(spark: SparkSession, tables_dir: str, start=None, end=None, r
 def archive_landed_dumps(spark: SparkSession, dumps_dir: str, root: str) -> DataFrame:
     """Build the archive under ``root`` from a folder of landed gzip dumps: ``page_title, ts, views``.
 
-    Every hour that a file name gives is taken; files without an hour are skipped.
-    A rerun replaces each landed hour, also when it now has no English lines.
+    Every hour that a file name gives is taken, empty files included; files without an
+    hour are skipped. A rerun replaces each landed hour, also when it now has no English lines.
     """
-    backfill(src.read_pagecounts(spark, dumps_dir), root=root)
+    backfill(src.read_pagecounts(spark, dumps_dir), root=root, landed=src.landed_files(spark, dumps_dir))
     return pub.read_archive(spark, root)
 
 
+def ingest_landed_hour(spark: SparkSession, dumps_dir: str, hour: datetime | str, root: str) -> DataFrame:
+    """Ingest one hour from a folder of landed gzip dumps, of which only that hour's files are opened; see :func:`hourly_ingest`."""
+    return ingest_hour(src.read_pagecounts(spark, dumps_dir), _hour(hour), root, src.landed_files(spark, dumps_dir))
+
+
+def dump_folder_inventory(spark: SparkSession, dumps_dir: str) -> DataFrame:
+    """Which files of a folder of dumps count, are replaced or misnamed, and which hours are missing; opens no file."""
+    return src.inventory(src.landed_files(spark, dumps_dir))
+
+
 def ingest_log_report(spark: SparkSession, tables_dir: str, root: str) -> DataFrame:
     """Check what the ingest jobs logged under ``root`` against the archive there and the dumps.
 
@@ -187,7 +206,7 @@ def ingest_log_report(spark: SparkSession, tables_dir: str, root: str) -> DataFr
     """
     held = pub.read_archive(spark, root).groupBy("ts").agg(F.count("*").alias("archive_lines"), F.sum("views").alias("archive_views"))
     dumps = ingest_stats(spark, tables_dir).toDF("ts", "_lines", "_views")
-    logged = pub.read_log(spark, root).join(held, "ts", "left").fillna(0, ["archive_lines", "archive_views"]).join(dumps, "ts", "left")
+    logged = pub.read_log(spark, root).filter("job != 'stream'").join(held, "ts", "left").fillna(0, ["archive_lines", "archive_views"]).join(dumps, "ts", "left")
     same = lambda *names: F.col(names[0]).eqNullSafe(F.col(names[1])) & F.col(names[0]).eqNullSafe(F.col(names[2]))
     agree = same("archive_lines", "pages_viewed", "_lines") & same("archive_views", "total_views", "_views")
     return logged.select(

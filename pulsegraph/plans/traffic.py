@@ -192,15 +192,19 @@ def active_pages(spark: SparkSession, tables_dir: str, as_of: datetime | str | N
 
 
 def trending_report(
-    spark: SparkSession, tables_dir: str, as_of: datetime | str | None = None, out_dir: str | None = None
+    spark: SparkSession, tables_dir: str, as_of: datetime | str | None = None, out_dir: str | None = None, root: str | None = None
 ) -> DataFrame:
     """Trending pages by summed k-distance over the 24 newer rows, highest first.
 
     ``as_of`` defaults to the end of the newest hour in the data. With
-    ``out_dir``, writes ``(kdistance,page_title)`` lines.
+    ``out_dir``, writes ``(kdistance,page_title)`` lines. With ``root``, replaces the SQL
+    table ``trending``, whose files lie there, and reads the report from it.
     """
     v = _views(spark, tables_dir)
     tr = det.trending(v, _as_of(v, as_of))
+    if root:
+        rt.replace_trending(tr, root)
+        tr = spark.table("trending")
     order = [F.desc("kdistance"), F.asc("page_title")]
     if out_dir:
         tf.write_sorted_report(tr, out_dir, tf.report_line(F.col("kdistance"), F.col("page_title")), *order)

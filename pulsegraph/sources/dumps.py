@@ -54,21 +54,22 @@ def landings(raw: DataFrame) -> DataFrame:
     )
 
 
-def lines_between(raw: DataFrame, start: Column, end: Column) -> DataFrame:
+def lines_between(raw: DataFrame, start: Column, end: Column, landed: DataFrame | None = None) -> DataFrame:
     """The lines of all files whose hour lies in ``[start, end)``.
 
     The files' names, one or two for each hour asked for, become a filter of the
-    scan, so the lines of other hours stay unread.
+    scan, so the lines of other hours stay unread. ``landed`` is the table of
+    landings where it is known without reading the lines; see :func:`landed_files`.
     """
-    names = landings(raw).filter((F.col("ts") >= start) & (F.col("ts") < end)).select("file_name").distinct()
+    names = (landings(raw) if landed is None else landed).filter((F.col("ts") >= start) & (F.col("ts") < end)).select("file_name").distinct()
     return raw.filter(F.col("file_name").isin([row["file_name"] for row in names.collect()]))
 
 
-def latest_landings(raw: DataFrame) -> DataFrame:
+def latest_landings(raw: DataFrame, landed: DataFrame | None = None) -> DataFrame:
     """For each hour, its latest landing (latest ``landed_at``, then greatest file name)."""
     w = Window.partitionBy("ts").orderBy(F.desc("landed_at"), F.desc("file_name"))
     return (
-        landings(raw)
+        (landings(raw) if landed is None else landed)
         .filter(F.col("ts").isNotNull())
         .withColumn("_r", F.row_number().over(w))
         .filter("_r = 1")
@@ -76,13 +77,13 @@ def latest_landings(raw: DataFrame) -> DataFrame:
     )
 
 
-def keep_latest_landing(raw_or_fields: DataFrame, raw: DataFrame | None = None) -> DataFrame:
+def keep_latest_landing(raw_or_fields: DataFrame, raw: DataFrame | None = None, landed: DataFrame | None = None) -> DataFrame:
     """Rows of ``raw_or_fields`` that belong to their hour's latest landing.
 
     The landing table is bounded by the hours covered; adaptive execution
     broadcasts it when its measured size allows.
     """
-    latest = latest_landings(raw if raw is not None else raw_or_fields).select("file_name", "landed_at")
+    latest = latest_landings(raw if raw is not None else raw_or_fields, landed).select("file_name", "landed_at")
     return raw_or_fields.join(latest, ["file_name", "landed_at"], "left_semi")
 
 
@@ -90,7 +91,7 @@ def _english_prefix(line):
     return F.substring(line, 1, 3) == F.lit(bytearray(ENGLISH.encode("ascii") + b" "))
 
 
-def english_views(raw: DataFrame) -> DataFrame:
+def english_views(raw: DataFrame, landed: DataFrame | None = None) -> DataFrame:
     """Ingested English hourly views ``page_title, ts, views`` of each hour's latest landing.
 
     Titles stay as decoded: no percent-decoding or case folding. Repeated lines
@@ -98,7 +99,7 @@ def english_views(raw: DataFrame) -> DataFrame:
     ``en ``, so other projects are dropped by a byte comparison before any
     decoding or splitting.
     """
-    fields = keep_latest_landing(dump_fields(raw.filter(_english_prefix(F.col("line")))), raw)
+    fields = keep_latest_landing(dump_fields(raw.filter(_english_prefix(F.col("line")))), raw, landed)
     return fields.filter("english").select("page_title", "ts", "views")
 
 
@@ -113,15 +114,41 @@ def read_pagecounts(spark: SparkSession, path: str) -> DataFrame:
     ``file_name`` is the file's name and ``landed_at`` its modification time.
     Bytes are kept exactly: each line is read as bytes and decoded later as
     Latin-1. A gzip file is read by one task; parallelism comes from many files.
+    Lines have no numbers, so ``line_id`` is 0; a filter on ``file_name`` opens only those files.
     """
-    df = spark.read.format("text").option("lineSep", "\n").load(path).select(
-        F.col("value").cast("binary").alias("line"),
+    return spark.read.format("text").option("lineSep", "\n").load(path).select(
+        F.lit(0).cast("bigint").alias("line_id"),
         F.col("_metadata.file_name").alias("file_name"),
         F.col("_metadata.file_modification_time").alias("landed_at"),
+        F.col("value").cast("binary").alias("line"),
     )
-    return df.select(
-        F.monotonically_increasing_id().alias("line_id"), "file_name", "landed_at", "line"
+
+
+def landed_files(spark: SparkSession, path: str) -> DataFrame:
+    """One row per file of a folder: ``file_name, landed_at, ts``, without opening any.
+
+    Empty, damaged or foreign files are listed like all others; ``ts`` is null where the
+    name gives no hour.
+    """
+    files = spark.read.format("binaryFile").load(path).select(
+        F.regexp_extract("path", r"([^/]*)$", 1).alias("file_name"), F.col("modificationTime").alias("landed_at")
     )
+    return files.withColumn("ts", hour_from_file_name(F.col("file_name")))
+
+
+def inventory(landed: DataFrame) -> DataFrame:
+    """What each landed file counts for: ``file_name, landed_at, ts, status``.
+
+    ``status`` is ``misnamed`` without an hour in the name, ``current`` for the latest landing
+    of an hour and ``replaced`` for the others. Hours between the first and the last
+    landed one that have no file are added as ``missing``.
+    """
+    newest = Window.partitionBy("ts").orderBy(F.desc("landed_at"), F.desc("file_name"))
+    status = F.when(F.col("ts").isNull(), "misnamed").when(F.row_number().over(newest) == 1, "current").otherwise("replaced")
+    span = landed.agg(F.min("ts").alias("first"), F.max("ts").alias("last")).filter("first IS NOT NULL")
+    hours = span.select(F.explode(F.sequence("first", "last", F.expr("INTERVAL 1 HOUR"))).alias("ts"))
+    missing = hours.join(landed.select("ts"), "ts", "left_anti").withColumn("status", F.lit("missing"))
+    return landed.select("file_name", "landed_at", "ts", status.alias("status")).unionByName(missing, allowMissingColumns=True)
 
 
 def write_english_copy(raw: DataFrame, path: str) -> None:

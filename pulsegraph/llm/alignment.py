@@ -10,7 +10,6 @@ from __future__ import annotations
 import os
 from collections.abc import Iterator
 from functools import cache
-from itertools import chain
 from uuid import uuid4
 
 import numpy as np
@@ -35,6 +34,10 @@ def _byte_letters() -> dict[str, int]:
     return {chr(b): b for b in visible} | {chr(256 + k): b for k, b in enumerate(others)}
 
 
+def _ends(spans: list[tuple[int, int]]) -> np.ndarray:
+    return np.array(list(zip(*spans))[1] if spans else [], np.int64)
+
+
 class ByteLevel:
     """A byte-level vocabulary of ``tokenizers``."""
 
@@ -51,13 +54,13 @@ class ByteLevel:
         self.sizes = np.array([len(b) for b in self.bytes])
 
     def encode(self, whole: str, data: bytes) -> tuple[np.ndarray, np.ndarray]:
-        """Ids, and the bytes that each spans as ``start, end``, from the characters it spans."""
+        """Ids, and the byte at which the last character that each spans ends."""
         found = self.tokenizer.encode(whole, add_special_tokens=False)
-        spans = np.fromiter(chain.from_iterable(found.offsets), np.int64, 2 * len(found.ids)).reshape(-1, 2)
+        ends = _ends(found.offsets)
         if len(data) != len(whole):
             starts = np.flatnonzero(np.frombuffer(data, np.uint8) & 0xC0 != 0x80)
-            spans = np.append(starts, len(data))[spans]
-        return np.array(found.ids, np.int64), spans
+            ends = np.append(starts, len(data))[ends]
+        return np.array(found.ids, np.int64), ends
 
 
 class Pieces:
@@ -73,10 +76,9 @@ class Pieces:
         self.sizes = np.array([len(b) for b in self.bytes])
 
     def encode(self, whole: str, data: bytes) -> tuple[np.ndarray, np.ndarray]:
-        """Ids, and the bytes that each spans as ``start, end``."""
+        """Ids, and the byte at which what each spans ends."""
         found = self.model.encode(data[1:], return_type="offset_mapping", return_bytes=True)
-        spans = np.fromiter(chain.from_iterable(found["offsets"]), np.int64, 2 * len(found["ids"])).reshape(-1, 2)
-        return np.array(found["ids"], np.int64), spans + 1
+        return np.array(found["ids"], np.int64), _ends(found["offsets"]) + 1
 
 
 @cache
@@ -89,12 +91,12 @@ def _vocabularies(byte_level: str, pieces: str) -> tuple[ByteLevel, Pieces, np.n
 
 def token_ends(vocabulary: ByteLevel | Pieces, whole: str, data: bytes) -> tuple[np.ndarray, np.ndarray] | None:
     """Ids and the byte at which each ends; None if the tokens spell something else than ``data``."""
-    ids, spans = vocabulary.encode(whole, data)
+    ids, ends = vocabulary.encode(whole, data)
     if b"".join(vocabulary.bytes[ids]) != data:
         return None
     sizes = vocabulary.sizes[ids]
-    exact = spans[:, 1] - spans[:, 0] == sizes
-    return ids, spans[:, 1] if exact.all() else np.where(exact, spans[:, 1], np.cumsum(sizes))
+    # Where a token holds part of a character, spans are not as wide as the tokens' own bytes.
+    return ids, ends if np.array_equal(np.diff(ends, prepend=0), sizes) else np.cumsum(sizes)
 
 
 def _links(ids_a: np.ndarray, group_a: np.ndarray, ids_b: np.ndarray, group_b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -19,11 +19,13 @@ from pyspark.sql import DataFrame
 
 from pulsegraph.llm.quality import STOP_WORDS
 
+#: A tag after its name: quotes only hold a ``>`` where a value starts, and where they leave the tag an end.
+REST = r"""(?:(?:=\s*(?:"[^"]*"|'[^']*')|[^>])*+(?=>)|[^>]*)"""
 #: Of a head's elements only the title has text of its own to skip, so a head needs no end tag.
 TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)"
-    r"|<(?P<hidden>script|style|noscript|template|svg|math|iframe|object|title|select|textarea|button)(?![\w:-])(?:\"[^\"]*\"|'[^']*'|[^>\"'])*+>.*?(?:</(?P=hidden)\s*>|\Z)"
-    r"|<(?P<close>/?)(?P<tag>[a-z][\w:-]*)(?P<rest>(?:\"[^\"]*\"|'[^']*'|[^>\"'])*+)>"
+    rf"|<(?P<hidden>script|style|noscript|template|svg|math|iframe|object|title|select|textarea|button)(?![\w:-]){REST}>.*?(?:</(?P=hidden)\s*>|\Z)"
+    rf"|<(?P<close>/?)(?P<tag>[a-z][\w:-]*)(?P<rest>{REST})>"
     r"|<[!?][^>]*>",
     re.DOTALL | re.IGNORECASE,
 )
@@ -103,6 +105,7 @@ def blocks(page: str) -> list[Block]:
     stack: list[tuple[str, int, int, int]] = []
     article, form, aside, articles, forms, links, linked, at = 0, 0, 0, 0, 0, 0, 0, 0
     frames: set[int] = set()
+    opened = Counter[str]()
 
     def end() -> None:
         nonlocal linked
@@ -117,7 +120,8 @@ def blocks(page: str) -> list[Block]:
         text.append(part)
         linked += len(part) if links else 0
 
-    for token in TOKEN.finditer(page):
+    # A page that is cut off inside a tag ends before it; the added sign closes that tag.
+    for token in TOKEN.finditer(page + ">"):
         add(page[at : token.start()])
         at, tag = token.end(), (token["tag"] or "").lower()
         if tag == "a":
@@ -129,10 +133,10 @@ def blocks(page: str) -> list[Block]:
         elif token["close"]:
             if tag not in INLINE:
                 end()
-            for k in range(len(stack) - 1, -1, -1):
-                if stack[k][0] == tag:
-                    _, article, form, aside = stack[k]
-                    del stack[k:]
+            while opened[tag]:
+                name, article, form, aside = stack.pop()
+                opened[name] -= 1
+                if name == tag:
                     break
         else:
             own = _aside(tag, token["rest"], bool(article))
@@ -141,6 +145,7 @@ def blocks(page: str) -> list[Block]:
                 links = 0
             if tag not in VOID and (own or tag not in INLINE and tag not in ("p", "li", "tr", "td", "th", "dt", "dd", "option")):
                 stack.append((tag, article, form, aside))
+                opened[tag] += 1
                 aside = max(aside, own)
                 if tag == "form" and not form:
                     forms += 1
@@ -152,9 +157,7 @@ def blocks(page: str) -> list[Block]:
                     if not article:
                         articles += 1
                         article = articles
-    # A page cut off inside a tag or a reference ends before it.
-    rest = page[at:]
-    add(re.sub(r"<[a-zA-Z/!][^>]*\Z", "", rest))
+    add(page[at:])
     end()
     sizes = Counter[int]()
     for b in found:
@@ -166,14 +169,23 @@ def blocks(page: str) -> list[Block]:
 
 
 def decide(found: list[Block]) -> None:
-    """Label every block good or not, in two passes."""
+    """Label every block good or not, in two passes.
+
+    Where no long block has enough common words, the page's language has no list of them, and length decides.
+    """
+    long = []
     for b in found:
         if b.aside or b.linked > LINKED * len(b.text):
-            b.good = False
+            # A sentence of an article may be mostly a link; it follows its neighbours unless it is nothing else.
+            b.good = None if b.article and not b.aside and b.linked < len(b.text) else False
         elif len(b.text) >= LONG:
+            long.append(b)
             words = [w.strip(".,;:!?\"'()").lower() for w in b.text.split()]
             if sum(w in COMMON for w in words) >= COMMON_SHARE * len(words):
                 b.good = True
+    if not any(b.good for b in long):
+        for b in long:
+            b.good = True
     before: list[Block | None] = []
     last: dict[int, Block] = {}
     for b in found:  # the nearest decided block above, in the same article or outside of all

@@ -54,7 +54,9 @@ class Bigrams:
     """A chunk's words and distinct bigrams, in an order that only depends on its texts."""
 
     def __init__(self, table: pa.Table, shards: int):
-        table = table.combine_chunks()
+        # A group's rows may arrive in another order at each step, and replies go by position.
+        order = pc.sort_indices(table, [("doc_id", "ascending"), ("text", "ascending")], null_placement="at_start")
+        table = table.take(order).combine_chunks()
         split = pc.ascii_split_whitespace(pc.ascii_lower(table["text"])).combine_chunks()
         words, doc = split.flatten(), pc.list_parent_indices(split).to_numpy()
         full = pc.not_equal(words, "")

@@ -6,6 +6,7 @@ import hashlib
 import os
 import random
 import re
+import time
 from collections import Counter
 
 import numpy as np
@@ -315,6 +316,45 @@ def test_a_head_may_lack_its_end_tag(end):
     assert pages.main_text(f"{head}{end}<title-bar></title-bar><p>{STORY}</p></html>") == STORY
 
 
+@pytest.mark.parametrize("story", [
+    "Zażółć gęślą jaźń, a potem wróć do domu, zanim zapadnie zmrok i zgasną ostatnie latarnie na rynku.",
+    "Съешь же ещё этих мягких французских булок, да выпей чаю, пока самовар не остыл на столе у окна.",
+])
+def test_languages_without_a_word_list_keep_their_text(story):
+    menu = "<ul>" + "".join(f"<li><a href='/{k}'>{story[:30]}</a>" for k in range(5)) + "</ul>"
+    assert pages.main_text(f"<body>{menu}<div><p>{story}<p>{story}</div></body>") == f"{story} {story}"
+
+
+@pytest.mark.parametrize("tag", ['p class=x"', "p class='a>b'", 'p title="a > b"', "p title=it's", 'p class="x" "', 'p class="x'])
+def test_stray_quotes_leave_no_markup(tag):
+    assert pages.main_text(f"<body><{tag}>{STORY}</p><p>{STORY}</p></body>") == f"{STORY} {STORY}"
+
+
+def test_linked_sentences_of_an_article_stay():
+    linked = '<p>See <a href="/x">the whole of that other story</a>.</p>'
+    page = f'<article><p>{STORY}</p>{linked}<p>{STORY}</p><p><a href="/y">Next page</a></p></article>'
+    assert pages.main_text(page) == f"{STORY} See the whole of that other story. {STORY}"
+
+
+@pytest.mark.parametrize("part", ["a <b ", "<div>", "</x>", "<div></x>", "<b a='", '<b x="', "<!-- ", "<script", "<b x <i a='>' "])
+def test_broken_pages_take_no_longer_than_others(part):
+    started = time.process_time()
+    pages.main_text(f"<p>{STORY}" + part * (1_000_000 // len(part)) + '">"')
+    assert time.process_time() - started < 8
+
+
+def test_chunks_read_alike_in_any_order(docs):
+    """Replies about a chunk's word pairs go by position, so its rows must be put in order first."""
+    chunks, _ = chunked(docs.select("doc_id", "text", (F.col("doc_id") % 3 == 0).alias("learn")), 1000)
+    table = chunks.toArrow()
+    rng = np.random.default_rng(2)
+    first, *others = (scoring.Bigrams(table.take(rng.permutation(len(table))), 8) for _ in range(4))
+    for other in others:
+        assert first.doc_id.equals(other.doc_id)
+        for name in ("names", "pair", "seen", "word", "of", "pair_order", "word_order"):
+            assert np.array_equal(getattr(first, name), getattr(other, name))
+
+
 def test_forms_beside_the_text_are_dropped():
     """The page is made up."""
     assert pages.main_text(f"<body><div><p>{STORY}<p>{STORY}</div><form><p>{STORY}</form></body>") == f"{STORY} {STORY}"

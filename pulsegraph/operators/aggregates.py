@@ -131,3 +131,13 @@ def landing_summary(fields: DataFrame) -> DataFrame:
         F.count(F.when(F.col("english"), 1)).alias("n_english"),
         F.coalesce(F.sum(F.when(F.col("english"), F.col("views"))), F.lit(0)).cast("bigint").alias("english_views"),
     )
+
+
+def traffic_cube(hourly: DataFrame) -> DataFrame:
+    """``project, day, hour, n_lines, n_valid, views`` at every level; null stands for all.
+
+    Takes :func:`project_hourly_lines`, so the lines are summed once and only those sums are repeated for each level.
+    """
+    parts = hourly.select("project", F.to_date("ts").alias("day"), F.hour("ts").alias("hour"), "n_lines", "n_valid", "views")
+    total = lambda c: F.coalesce(F.sum(c), F.lit(0)).cast("bigint").alias(c)
+    return parts.cube("project", "day", "hour").agg(*map(total, ("n_lines", "n_valid", "views")))

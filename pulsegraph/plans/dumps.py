@@ -10,6 +10,7 @@ landing counts and its repeated lines all count.
 from __future__ import annotations
 
 from datetime import datetime
+from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,8 +19,9 @@ from pulsegraph.functions.titles import canonical_title
 from pulsegraph.functions.times import floor_utc, format_text_time, to_hour, ts_lit
 from pulsegraph.operators import aggregates as agg
 from pulsegraph.operators import detection as det
+from pulsegraph.operators import history, reach
 from pulsegraph.operators import publish as pub
-from pulsegraph.session import read_table
+from pulsegraph.session import checkpoint_dir, read_table
 from pulsegraph.sources import dumps as src
 from pulsegraph.sources import text_formats as tf
 
@@ -67,6 +69,11 @@ def project_hourly_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return agg.project_hourly_lines(src.keep_latest_landing(src.dump_fields(raw), raw))
 
 
+def traffic_cube(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lines, valid lines and views by project, day and hour of the day, at every level; null stands for all."""
+    return agg.traffic_cube(project_hourly_lines(spark, tables_dir))
+
+
 def _per_landed_hour(raw: DataFrame, per_hour: DataFrame, fill: dict) -> DataFrame:
     """One row per landed hour; hours without English lines get ``fill``."""
     hours = src.latest_landings(raw).select("ts")
@@ -108,6 +115,32 @@ def english_dump_copy(spark: SparkSession, tables_dir: str, out_dir: str | None
     return src.english_lines(raw)
 
 
+def _root(spark: SparkSession, root: str | None, name: str) -> str:
+    """``root``, or a fresh folder under the session's checkpoint folder."""
+    return root or f"{checkpoint_dir(spark).rstrip('/')}/{name}-{uuid4().hex}"
+
+
+def archive_history(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    """English views of every landing with the time for which they were valid; writes table ``history`` under ``root``.
+
+    :func:`pulsegraph.operators.history.views_at` reads the archive of any past moment from it.
+    """
+    root = _root(spark, root, "history")
+    history.write_history(history.view_history(_raw(spark, tables_dir)), root)
+    return history.read_history(spark, root)
+
+
+def title_reach_by_range(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    """How many English titles each day, and each seven days up to it, had, and which led.
+
+    Stores one small summary for each landed hour under ``root`` and answers from these alone.
+    """
+    raw, root = _raw(spark, tables_dir), _root(spark, root, "titles")
+    reach.store_summaries(reach.hourly_summaries(src.english_views(raw), src.latest_landings(raw)), root)
+    summaries = reach.read_summaries(spark, root)
+    return reach.title_reach(summaries, reach.day_ranges(summaries))
+
+
 # ---------------------------------------------------------------- ingest and publishing
 
 def retention_window(spark: SparkSession, tables_dir: str, hour=None, days: int = pub.RETENTION_DAYS) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from pulsegraph.functions.titles import page_form
+from pulsegraph.operators import distances
 from pulsegraph.operators import graph as g
 from pulsegraph.operators import links as lk
 from pulsegraph.operators.aggregates import total_views
@@ -114,9 +115,17 @@ def red_link_targets(spark: SparkSession, tables_dir: str) -> DataFrame:
     return g.red_links(lk.extracted_links(pages), g.vertices(pages))
 
 
-def _ranks_by_title(spark: SparkSession, tables_dir: str, rounds: int | None) -> DataFrame:
-    _, titles, edges = _graph(spark, tables_dir)
-    ranks = g.pagerank(g.id_edges(edges, titles), rounds=rounds)
+def _parsed_graph(pages: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``(titles, id edges)`` of parsed pages for jobs that need both often: links are extracted once and checkpointed."""
+    checkpoint_dir(pages.sparkSession)
+    adjacency = lk.adjacency(pages).checkpoint()
+    titles = g.vertices(adjacency)
+    return titles, g.id_edges(g.title_edges(adjacency, titles), titles)
+
+
+def _ranks_by_title(pages: DataFrame, rounds: int | None = None) -> DataFrame:
+    titles, edges = _parsed_graph(pages)
+    ranks = g.pagerank(edges, rounds=rounds)
     return g.vertex_ids(titles).join(ranks, "id").select("page_title", "rank")
 
 
@@ -125,7 +134,7 @@ def pagerank_by_title(spark: SparkSession, tables_dir: str, out_dir: str | None
 
     With ``out_dir``, writes ``(page_title,rank)`` lines.
     """
-    ranked = _ranks_by_title(spark, tables_dir, None)
+    ranked = _ranks_by_title(_pages(spark, tables_dir))
     if out_dir:
         tf.write_lines(ranked.select(tf.report_line(F.col("page_title"), F.col("rank")).alias("line")), out_dir)
     return ranked
@@ -133,7 +142,49 @@ def pagerank_by_title(spark: SparkSession, tables_dir: str, out_dir: str | None
 
 def pagerank_fixed_rounds(spark: SparkSession, tables_dir: str, rounds: int = 10) -> DataFrame:
     """Ranks after exactly ``rounds`` synchronous PageRank rounds, labelled by title."""
-    return _ranks_by_title(spark, tables_dir, rounds)
+    return _ranks_by_title(_pages(spark, tables_dir), rounds)
+
+
+def store_ranks(pages: DataFrame, root: str) -> None:
+    """Rank the pages of an article dump (``page_xml``) and write the ranks as a new version of table ``ranks`` under ``root``."""
+    _write_ranks(_ranks_by_title(parse_pages(pages)), root)
+
+
+def _write_ranks(ranks: DataFrame, root: str) -> None:
+    stamped = ranks.select("page_title", "rank", F.current_timestamp().cast("string").alias("version"))
+    stamped.write.mode("append").partitionBy("version").parquet(f"{root.rstrip('/')}/ranks")
+
+
+def stored_ranks(spark: SparkSession, root: str) -> DataFrame:
+    """The last version of the stored ranks: ``page_title, rank``."""
+    ranks = spark.read.option("inferSchema", "false").schema("page_title string, rank double, version string").parquet(f"{root.rstrip('/')}/ranks")
+    return ranks.filter(F.col("version") == ranks.select(F.max("version")).scalar()).select("page_title", "rank")
+
+
+def refresh_ranks(pages: DataFrame, root: str) -> DataFrame:
+    """Bring the stored ranks up to date with a dump that gained pages: ``page_title, old_rank, new_rank``.
+
+    The stored ranks are the start, and only pages whose rank still moves are computed
+    anew; how many is logged. The new ranks become the next version of the table. ``old_rank``
+    is null for pages that had none. Ranks are within 0.5% of their fixed point.
+    """
+    titles, edges = _parsed_graph(parse_pages(pages))
+    named = g.vertex_ids(titles).join(stored_ranks(pages.sparkSession, root).withColumnRenamed("rank", "old_rank"), "page_title", "left").checkpoint()
+    fresh = g.refresh_pagerank(edges, named.filter("old_rank IS NOT NULL").select("id", F.col("old_rank").alias("rank")))
+    ranked = named.join(fresh, "id").checkpoint()
+    log.info("%s of %s pages were ranked anew", ranked.filter("moved").count(), ranked.count())
+    _write_ranks(ranked.select("page_title", "rank"), root)
+    return ranked.select("page_title", "old_rank", F.col("rank").alias("new_rank"))
+
+
+def landmark_distances(spark: SparkSession, tables_dir: str, landmarks: int = 10) -> DataFrame:
+    """Clicks between the most linked pages and every other page: ``landmark, page_title, clicks_from, clicks_to``."""
+    checkpoint_dir(spark)
+    adjacency = lk.adjacency(_pages(spark, tables_dir)).checkpoint()
+    titles = g.vertices(adjacency)
+    edges = g.title_edges(adjacency, titles).checkpoint()
+    most = g.degrees(edges, titles).orderBy(F.desc("in_degree"), "page_title").limit(landmarks)
+    return distances.landmark_distances(edges, most)
 
 
 def trending_with_rank(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from datetime import datetime
+import logging
+from datetime import datetime, timezone
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 
 from pulsegraph.functions.times import ts_lit
 from pulsegraph.operators import aggregates as agg
-from pulsegraph.operators import cluster
+from pulsegraph.operators import cluster, patterns
 from pulsegraph.operators import result_tables as rt
 from pulsegraph.operators import detection as det
 from pulsegraph.session import checkpoint_dir, read_table
@@ -18,6 +19,8 @@ from pulsegraph.sources import text_formats as tf
 from pulsegraph.sources.view_lines import malformed_count_lines, parse_view_lines, strict_rejects, views_from_lines
 from pulsegraph.sources.view_records import views_from_records
 
+log = logging.getLogger(__name__)
+
 
 def _views(spark: SparkSession, tables_dir: str) -> DataFrame:
     return views_from_lines(read_table(spark, tables_dir, "view_lines"))
@@ -265,3 +268,35 @@ def result_tables_lookup(spark: SparkSession, tables_dir: str, root: str | None
     peaks = spark.table("anomalies").groupBy("page_title").agg(F.count("*").alias("episodes"), F.max("highest_value").alias("highest_value"))
     joined = views.join(peaks, "page_title", "full").join(spark.table("trending"), "page_title", "full")
     return joined.fillna(0, ["episodes"]).select("page_title", "total_views", "last_seen", "episodes", "highest_value", "kdistance")
+
+
+# ---------------------------------------------------------------- what is usual for a page
+
+def _keyed_views(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The rows of table ``views``: one for each page and time."""
+    return result_tables_load(spark, tables_dir).withColumnRenamed("timestamp", "ts")
+
+
+def weekly_pattern_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hours whose views leave the band around the page's median for that hour of the week."""
+    return patterns.weekly_anomalies(_keyed_views(spark, tables_dir))
+
+
+def lasting_traffic_shifts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Days on which a page's traffic moved to a new lasting level, with its mean daily views before and after."""
+    return patterns.lasting_shifts(_keyed_views(spark, tables_dir))
+
+
+def next_day_forecast(spark: SparkSession, tables_dir: str, cut: datetime | str | None = None) -> DataFrame:
+    """Expected hourly views of every page for the day from ``cut`` on (default: the end of the newest hour).
+
+    Where the table already has rows of that day, the forecast's summed error and that of
+    repeating the day before are logged.
+    """
+    views = _keyed_views(spark, tables_dir)
+    if cut is None:
+        cut = datetime.fromtimestamp(views.select(F.unix_seconds(end_of_newest_hour(views))).first()[0], timezone.utc).replace(tzinfo=None)
+    forecast = patterns.next_day(views, cut)
+    ahead = views.filter(F.col("ts") >= ts_lit(cut) - F.expr("INTERVAL 24 HOURS"))
+    log.info("summed errors: %s", patterns.forecast_error(ahead, forecast).first())
+    return forecast

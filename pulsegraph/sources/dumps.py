@@ -99,8 +99,12 @@ def english_views(raw: DataFrame, landed: DataFrame | None = None) -> DataFrame:
     ``en ``, so other projects are dropped by a byte comparison before any
     decoding or splitting.
     """
-    fields = keep_latest_landing(dump_fields(raw.filter(_english_prefix(F.col("line")))), raw, landed)
-    return fields.filter("english").select("page_title", "ts", "views")
+    return keep_latest_landing(english_lines_of_all_landings(raw), raw, landed).select("page_title", "ts", "views")
+
+
+def english_lines_of_all_landings(raw: DataFrame) -> DataFrame:
+    """The fields of every counting English line, replaced landings included."""
+    return dump_fields(raw.filter(_english_prefix(F.col("line")))).filter("english")
 
 
 def english_lines(raw: DataFrame) -> DataFrame:

@@ -150,3 +150,47 @@ def test_red_links_have_no_page(spark, sf01):
     titles = plans.vertex_ids(spark, sf01).select(F.col("page_title").alias("target"))
     assert red.join(titles, "target").count() == 0
     assert red.filter("n_pages > n_links").count() == 0
+
+
+def test_landmark_distances_equal_a_plain_search(spark):
+    from collections import deque
+
+    from pulsegraph.operators.distances import landmark_distances
+
+    edges = [("A", "B"), ("B", "C"), ("C", "D"), ("D", "B"), ("E", "A"), ("F", "F"), ("C", "G"), ("G", "H")]
+    found = landmark_distances(spark.createDataFrame(edges, "src_title string, dst_title string"), spark.createDataFrame([("B",), ("F",), ("X",)], "page_title string"))
+
+    def search(start, edges):
+        seen, queue = {start: 0}, deque([start])
+        while queue:
+            at = queue.popleft()
+            for a, b in edges:
+                if a == at and b not in seen:
+                    seen[b] = seen[at] + 1
+                    queue.append(b)
+        return seen
+
+    want = set()
+    for mark in "BFX":
+        forth, back = search(mark, edges), search(mark, [(b, a) for a, b in edges])
+        want |= {(mark, page, forth.get(page), back.get(page)) for page in forth.keys() | back.keys()}
+    assert {tuple(r) for r in found.collect()} == want
+
+
+def test_refreshed_ranks_equal_a_full_run_and_touch_few_pages(spark, scratch_dir):
+    import random
+
+    from pulsegraph.operators.graph import pagerank, refresh_pagerank
+
+    rng = random.Random(8)
+    # Ten groups of pages that hardly link to each other; the new page joins one of them.
+    old = [(100 * g + a, 100 * g + rng.randrange(40)) for g in range(10) for a in range(40) for _ in range(4)]
+    new = [*old, (999, 3), (999, 7), (5, 999)]
+    table = lambda rows: spark.createDataFrame(rows, "src bigint, dst bigint")
+    before = pagerank(table(old), tol=1e-7)
+    found = {r.id: r for r in refresh_pagerank(table(new), before).collect()}
+    want = {r.id: r.rank for r in pagerank(table(new), tol=1e-7).collect()}
+    assert found.keys() == want.keys()
+    assert all(abs(found[i].rank / want[i] - 1) < 0.005 for i in want)
+    assert {i // 100 for i, r in found.items() if r.moved} == {0, 9} and not found[901].moved
+    assert not any(r.moved for r in refresh_pagerank(table(old), before).collect())

@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from pulsegraph.operators import aggregates, history, patterns, reach
-from pulsegraph.plans import dumps
+from pulsegraph.plans import dumps, traffic
 from pulsegraph.sources import dumps as src
 
 DUMP = "line_id bigint, file_name string, landed_at timestamp, line binary"
@@ -77,17 +77,25 @@ def test_shift_days_and_means(spark):
     assert rows(patterns.lasting_shifts(spark.createDataFrame([], VIEWS))) == []
 
 
-def test_forecast_takes_the_median_of_the_hour(spark):
+def test_forecast_takes_the_fading_median_of_the_hour(spark):
     table = [("daily", H0 + timedelta(days=d, hours=h), 10 * h + d) for d in range(8) for h in (3, 5)]
     table += [("rare", H0 + timedelta(days=6, hours=3), 50), ("old", H0 - timedelta(days=90), 9)]
     cut = H0 + timedelta(days=7)
     views = spark.createDataFrame(table, VIEWS)
     found = {(r.page_title, r.ts): r.forecast for r in patterns.next_day(views, cut).collect()}
     assert len(found) == 72 and found == {
-        (p, cut + timedelta(hours=h)): {("daily", 3): 33.0, ("daily", 5): 53.0}.get((p, h), 0.0) for p in ("daily", "rare", "old") for h in range(24)
+        (p, cut + timedelta(hours=h)): {("daily", 3): 35.0, ("daily", 5): 55.0}.get((p, h), 0.0) for p in ("daily", "rare", "old") for h in range(24)
     }
     errors = patterns.forecast_error(views, patterns.next_day(views, cut)).first()
-    assert tuple(errors) == (4.0 + 4.0, 1.0 + 1.0 + 50.0)
+    assert tuple(errors) == (2.0 + 2.0, 1.0 + 1.0 + 50.0)
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
+def test_forecast_beats_repeating_the_day_before(spark, data_root, scale):
+    views = traffic.result_tables_load(spark, str(data_root / scale)).withColumnRenamed("timestamp", "ts").cache()
+    for day in (21, 30):
+        error, plain = patterns.forecast_error(views, patterns.next_day(views, datetime(2024, 3, day))).first()
+        assert error <= plain
 
 
 def test_reach_of_any_range_from_summaries(spark, landed, scratch_dir):

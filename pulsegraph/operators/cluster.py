@@ -7,11 +7,14 @@ cheap at any data volume.
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pulsegraph.functions.times import utc_epoch
 from pulsegraph.operators.aggregates import hourly_totals
 
 #: K-means defaults: clusters, iteration limit, seed.
@@ -59,6 +62,12 @@ def spread_centres(points: DataFrame, k: int = CLUSTERS) -> Column:
     )
 
 
+def dated_centres(points: DataFrame, dates: list[datetime]) -> Column:
+    """One centre at each of ``dates`` (UTC), each with the mean of all points' views."""
+    mean = points.select(F.avg("y")).scalar()
+    return F.array(*[F.struct(F.lit(float(utc_epoch(d))).alias("x"), mean.alias("y")) for d in dates])
+
+
 def literal_centres(centres: list[tuple[float, float]]) -> Column:
     return F.array(*[F.struct(F.lit(float(x)).alias("x"), F.lit(float(y)).alias("y")) for x, y in centres])
 

@@ -270,7 +270,7 @@ def views_tsv_export(spark: SparkSession, tables_dir: str, out_dir: str | None =
         F.concat_ws("\t", "page_title", format_text_time(F.col("ts")), "views_raw").alias("line"),
     )
     if out_dir:
-        tf.write_views_tsv(lines, out_dir)
+        tf.write_views_tsv(lines, out_dir, src.latest_landings(raw))
     return lines
 
 

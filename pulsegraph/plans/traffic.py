@@ -226,15 +226,20 @@ def hourly_total_clusters(spark: SparkSession, tables_dir: str, k: int = 5) -> D
     return summary
 
 
-def hourly_cluster_cost(spark: SparkSession, tables_dir: str, centres: list[tuple[float, float]] | None = None) -> DataFrame:
+def hourly_cluster_cost(
+    spark: SparkSession, tables_dir: str, centres: list[tuple[float, float]] | None = None, dates: list[datetime] | None = None
+) -> DataFrame:
     """Sum of squared distances from the hourly total points to their nearest centre.
 
-    ``centres`` defaults to five centres spread over the days the data spans,
-    each at the mean hourly total.
+    Centres are given as ``(epoch seconds, views)``, or as ``dates`` with the mean hourly total. Without
+    either, five are spread over the days the data spans, each at that mean.
     """
     points = cluster.hour_points(_views(spark, tables_dir))
-    arr = cluster.spread_centres(points) if centres is None else cluster.literal_centres(centres)
-    return cluster.nearest_cost(points, arr)
+    if centres is not None:
+        found = cluster.literal_centres(centres)
+    else:
+        found = cluster.dated_centres(points, dates) if dates else cluster.spread_centres(points)
+    return cluster.nearest_cost(points, found)
 
 
 # ---------------------------------------------------------------- keyed result tables

@@ -27,7 +27,7 @@ def parse_pages(pages: DataFrame, xml_column: str = "page_xml") -> DataFrame:
     ``<id>``. An empty or self-closing ``<text>`` gives the empty string.
     """
     p = F.from_xml(F.col(xml_column), WIKI_PAGE_XML, _XML_OPTIONS)
-    page_id = F.col("page_id") if "page_id" in pages.columns else F.col("_p.id")
+    page_id = F.col("page_id") if "page_id" in pages.columns else p["id"]
     return pages.select(page_id.alias("page_id"), xml_column, p.alias("_p")).select(
         "page_id",
         F.col("_p.title").alias("page_title"),
@@ -38,18 +38,10 @@ def parse_pages(pages: DataFrame, xml_column: str = "page_xml") -> DataFrame:
 
 
 def read_wiki_xml(spark: SparkSession, path: str) -> DataFrame:
-    """Read a wiki XML export file (one row per ``<page>``) into parsed pages."""
-    raw = (
-        spark.read.format("xml")
-        .option("rowTag", "page")
-        .option("ignoreSurroundingSpaces", "false")
-        .schema(WIKI_PAGE_XML)
-        .load(path)
-    )
-    return raw.select(
-        F.col("id").alias("page_id"),
-        F.col("title").alias("page_title"),
-        "ns",
-        F.col("redirect._title").alias("redirect_title"),
-        F.coalesce(F.col("revision.text._VALUE"), F.lit("")).alias("text"),
-    )
+    """Read a wiki XML export file (one row per ``<page>``) into parsed pages; see :func:`parse_pages`.
+
+    The file is cut after every ``</page>``, which texts cannot hold, so a large one is read by many tasks.
+    """
+    parts = spark.read.option("lineSep", "</page>").text(path)
+    pages = parts.select(F.regexp_extract("value", r"(?s)<page[\s>].*", 0).alias("page_xml")).filter("page_xml != ''")
+    return parse_pages(pages.select(F.concat("page_xml", F.lit("</page>")).alias("page_xml")))

@@ -109,3 +109,30 @@ def test_adjacency_file_round_trip(spark, sf001, scratch_dir):
     back = tf.read_adjacency(spark, f"{scratch_dir}/adj")
     norm = lambda df: sorted((r.page_title, tuple(r.links)) for r in df.collect())
     assert norm(back) == norm(adj)
+
+
+def test_an_hour_that_lost_its_lines_is_emptied(spark, scratch_dir):
+    from pulsegraph.sources.text_formats import write_views_tsv
+
+    hour = lambda h: datetime(2024, 1, 10, h)
+    table = lambda rows: spark.createDataFrame(rows, "ts timestamp, line string")
+    write_views_tsv(table([(hour(1), "a"), (hour(2), "b"), (hour(3), "c")]), scratch_dir)
+    write_views_tsv(table([(hour(1), "A")]), scratch_dir, spark.createDataFrame([(hour(1),), (hour(2),), (hour(4),)], "ts timestamp"))
+    assert sorted(r.value for r in spark.read.text(scratch_dir).collect()) == ["A", "c"]
+
+
+def test_wiki_xml_texts_of_spaces_stay(spark, scratch_dir):
+    page = '<page>\n<title>T{0}</title><ns>0</ns><id>{0}</id><revision><id>2</id><text xml:space="preserve">{1}</text></revision>\n</page>\n'
+    path = f"{scratch_dir}/dump.xml"
+    with open(path, "w") as file:
+        file.write("<mediawiki><siteinfo/>\n" + page.format(1, "   ") + page.format(2, "") + page.format(3, " a ") + "</mediawiki>\n")
+    assert sorted((r.page_id, r.page_title, r.text) for r in read_wiki_xml(spark, path).collect()) == [(1, "T1", "   "), (2, "T2", ""), (3, "T3", " a ")]
+
+
+def test_cost_of_centres_on_given_days(spark, scratch_dir):
+    from pulsegraph.plans import traffic
+
+    lines = [f"A\t2024-01-{d:02} 0{h}:00:00\t{v}" for d in range(1, 6) for h, v in ((0, 100), (1, 200))]
+    spark.createDataFrame(list(enumerate(lines)), "line_id long, line string").write.parquet(f"{scratch_dir}/view_lines.parquet")
+    days = [datetime(2024, 1, d, 0, 30) for d in range(1, 6)]
+    assert tuple(traffic.hourly_cluster_cost(spark, scratch_dir, dates=days).first()) == (10, 32_425_000.0)

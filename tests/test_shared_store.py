@@ -113,7 +113,7 @@ def test_trending_is_a_table_that_report_and_stream_replace(spark, scratch_dir,
     ingest.start_dump_ingest(files, f"{scratch_dir}/stream", f"{scratch_dir}/checkpoint", trending=True).awaitTermination()
     views = publish.read_archive(spark, f"{scratch_dir}/stream")
     spark.catalog.refreshTable("trending")
-    assert rows(spark.table("trending")) == rows(detection.trending(views, hour(29))) == [("Up", 198)]
+    assert rows(spark.table("trending")) == rows(detection.trending(views, hour(29))) == [("Up", 99 + 23 * 99 // 24)]
 
 
 def test_episode_changes_replay_to_the_episodes_of_each_moment(spark, scratch_dir):

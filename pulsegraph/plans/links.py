@@ -13,6 +13,7 @@ from pulsegraph.operators import distances
 from pulsegraph.operators import graph as g
 from pulsegraph.operators import links as lk
 from pulsegraph.operators.aggregates import total_views
+from pulsegraph.operators.communities import communities
 from pulsegraph.operators.components import connected_components
 from pulsegraph.operators.detection import BAND_HIGH, band_anomalies
 from pulsegraph.plans.traffic import trending_report
@@ -187,6 +188,19 @@ def landmark_distances(spark: SparkSession, tables_dir: str, landmarks: int = 10
     return distances.landmark_distances(edges, most)
 
 
+def link_communities(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The topics of the link graph: groups of pages that link to each other more than to the rest.
+
+    Returns ``page_title, community`` (the group's smallest title), ``size`` and the ``modularity`` of
+    the whole grouping. Pages without a link to another page are in no group.
+    """
+    titles, edges = _parsed_graph(_pages(spark, tables_dir))
+    groups, modularity = communities(edges)
+    named = g.vertex_ids(titles).join(groups, "id")
+    names = named.groupBy("group").agg(F.min("page_title").alias("community"), F.count("*").alias("size"))
+    return named.join(names, "group").select("page_title", "community", "size", F.lit(modularity).alias("modularity"))
+
+
 def trending_with_rank(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
     """Each trending page with its PageRank (NULL when no ranked page matches)."""
     trending = trending_report(spark, tables_dir, as_of).withColumn("_page", page_form(F.col("page_title")))

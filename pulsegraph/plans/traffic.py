@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from pulsegraph.functions.times import ts_lit
 from pulsegraph.operators import aggregates as agg
-from pulsegraph.operators import cluster, patterns
+from pulsegraph.operators import cluster, patterns, similar
 from pulsegraph.operators import result_tables as rt
 from pulsegraph.operators import detection as det
 from pulsegraph.session import checkpoint_dir, read_table
@@ -292,6 +292,11 @@ def lasting_traffic_shifts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return patterns.lasting_shifts(_keyed_views(spark, tables_dir))
 
 
+def similar_traffic_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For each page the five pages whose hourly views rise and fall with its own, to suggest related reading."""
+    return similar.similar_pages(_keyed_views(spark, tables_dir))
+
+
 def next_day_forecast(spark: SparkSession, tables_dir: str, cut: datetime | str | None = None) -> DataFrame:
     """Expected hourly views of every page for the day from ``cut`` on (default: the end of the newest hour).
 

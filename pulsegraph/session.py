@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -43,6 +44,17 @@ def checkpoint_dir(spark: SparkSession) -> str:
     return sc.getCheckpointDir() or configured
 
 
+def stored(df: DataFrame) -> DataFrame:
+    """``df``, written to the checkpoint folder and read again.
+
+    A checkpoint keeps its plan's estimate of its size. Loops that join their own results
+    multiply these estimates until planning stalls; a stored table has its true size.
+    """
+    path = f"{checkpoint_dir(df.sparkSession).rstrip('/')}/stored-{uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` exists in whatever store it names."""
     found = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)

@@ -46,17 +46,17 @@ def format_chats(turns: DataFrame) -> DataFrame:
     * ``attachment_tokens``: their sum
     * ``n_turns``
 
+    A part of any other kind, or of none, is shown as a document; ``attachments`` keeps its kind.
     Turns are ordered by ``turn``, null first; equal ones by role and content, and
     repeated rows stay. Null roles, parts and texts count as empty, null tokens as 0.
     A null conv_id is a conversation; an empty table gives no rows; other columns are
     not read. All turns of a conversation meet in one task, since they form one string.
     """
     parts = F.coalesce("parts", F.expr("array()").cast(turns.schema["parts"].dataType))
-    shown = F.transform(
-        parts, lambda p: F.when(p["kind"] == "text", escaped(F.coalesce(p["text"], F.lit("")))).otherwise(F.concat(F.lit("<|"), p["kind"], F.lit("|>")))
-    )
+    marker = lambda kind: F.concat(F.lit("<|"), F.when(kind.isin("image", "audio"), kind).otherwise("document"), F.lit("|>"))
+    shown = F.transform(parts, lambda p: F.when(p["kind"] == "text", escaped(F.coalesce(p["text"], F.lit("")))).otherwise(marker(p["kind"])))
     attached = F.transform(
-        F.filter(parts, lambda p: p["kind"] != "text"), lambda p: F.struct(p["kind"].alias("kind"), p["ref"].alias("ref"), F.coalesce(p["tokens"], F.lit(0)).alias("tokens"))
+        F.filter(parts, lambda p: ~p["kind"].eqNullSafe("text")), lambda p: F.struct(p["kind"].alias("kind"), p["ref"].alias("ref"), F.coalesce(p["tokens"], F.lit(0)).alias("tokens"))
     )
     written = turns.select(
         "conv_id",

@@ -144,8 +144,6 @@ def mix(docs: DataFrame, weights: tuple[int, ...] = (5, 2, 1), share: float = 1.
 def mixed(docs: DataFrame, weights: tuple[int, ...] = (5, 2, 1), share: float = 1.5, most: int = 2) -> DataFrame:
     """The rows of ``docs`` as often as the mix takes them; rows with a null or repeated id share its first row's copies."""
     taken = mix(docs, weights, share, most).groupBy(F.col("doc_id").alias("taken_id")).agg(F.max("copies").alias("taken_copies"))
-    return (
-        docs.join(taken, F.col("doc_id").eqNullSafe(F.col("taken_id")))
-        .withColumn("taken_copies", F.explode(F.array_repeat(F.lit(1), F.col("taken_copies").cast("int"))))
-        .select(*(docs[c] for c in docs.columns))
-    )
+    whole = docs.select(F.struct("*").alias("row"), F.col("doc_id").alias("id"))
+    again = F.explode(F.array_repeat(F.lit(1), F.col("taken_copies").cast("int")))
+    return whole.join(taken, F.col("id").eqNullSafe(F.col("taken_id"))).select("row", again).select("row.*")

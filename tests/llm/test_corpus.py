@@ -187,7 +187,9 @@ def test_mix_meets_targets_and_repeats_nothing_too_often(docs):
         assert abs(taken - target) <= (longest / 2 if longest > size / 2 else 20)
     assert all(0 <= r["copies"] <= 2 for r in found)
     assert 0 in {r["copies"] for r in found}
-    assert mixing.mixed(docs).count() == sum(r["copies"] for r in found)
+    again = mixing.mixed(docs.withColumn("taken_copies", F.lit(9)).withColumn("taken_id", F.lit(9)))
+    assert again.columns == [*docs.columns, "taken_copies", "taken_id"]
+    assert again.count() == sum(r["copies"] for r in found)
 
 
 def test_packing_keeps_every_token_in_gapless_sequences(docs):
@@ -250,6 +252,14 @@ def test_chats_keep_attachments_in_order(spark):
     assert r["attachment_tokens"] == 256
 
 
+def test_no_attachment_writes_a_marker_of_turns(spark):
+    parts = "array<struct<kind:string,text:string,ref:string,tokens:bigint>>"
+    turn = [("end", None, "a", 1), (None, None, "b", 2), ("turn", None, "c", 3)]
+    r = chats.format_chats(spark.createDataFrame([(1, 0, "user", turn)], f"conv_id bigint, turn bigint, role string, parts {parts}")).first()
+    assert r["formatted"] == "<|turn|>user<|text|><|document|><|document|><|document|><|end|>"
+    assert [tuple(a) for a in r["attachments"]] == [("end", "a", 1), (None, "b", 2), ("turn", "c", 3)]
+
+
 def test_languages_of_held_out_texts(spark):
     """The sentences are made up from each language's common words."""
     rng = random.Random(3)

@@ -1,7 +1,6 @@
 """Aligning the tokens of two tokenizers.
 
-Both tokenizers say which characters or bytes of a text each token spans. Where a token holds
-only part of a character, its span is too wide, and the token's own bytes tell where it ends.
+The tokens of a text spell it byte for byte, so the sizes of their own bytes tell where each ends.
 Tokens between two places where tokens of both end form a group, and tokens of one group are linked.
 """
 
@@ -21,10 +20,13 @@ from pyspark.sql.types import LongType, StructType
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
+from pulsegraph.llm import packing
 from pulsegraph.session import checkpoint_dir
 
 #: Documents are counted in chunks of about this many different links.
 LINKS_PER_CHUNK = 1 << 20
+#: Documents whose groups and links a task holds at a time. They take several times the room of the texts.
+ROWS = 512
 
 
 def _byte_letters() -> dict[str, int]:
@@ -34,33 +36,31 @@ def _byte_letters() -> dict[str, int]:
     return {chr(b): b for b in visible} | {chr(256 + k): b for k, b in enumerate(others)}
 
 
-def _ends(spans: list[tuple[int, int]]) -> np.ndarray:
-    return np.array(list(zip(*spans))[1] if spans else [], np.int64)
-
-
 class ByteLevel:
-    """A byte-level vocabulary of ``tokenizers``."""
+    """A byte-level vocabulary of ``tokenizers``.
+
+    Where its ``.tiktoken`` form lies beside the ``.json`` file, that encodes: the same ids, several times faster.
+    """
 
     def __init__(self, path: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
+        tokenizer = Tokenizer.from_file(path)
+        tokenizer.encode_special_tokens = True
+        ranks = path.removesuffix(".json") + ".tiktoken"
+        self.ranks, self.tokenizer = (ranks, None) if os.path.exists(ranks) else (None, tokenizer)
         letters = _byte_letters()
-        words = sorted((i, word) for word, i in self.tokenizer.get_vocab().items())
+        words = sorted((i, word) for word, i in tokenizer.get_vocab().items())
         self.bytes = np.empty(words[-1][0] + 1, object)
         self.bytes[:] = b""
         for i, word in words:
             self.bytes[i] = bytes(letters[c] for c in word) if all(c in letters for c in word) else word.encode()
         self.sizes = np.array([len(b) for b in self.bytes])
 
-    def encode(self, whole: str, data: bytes) -> tuple[np.ndarray, np.ndarray]:
-        """Ids, and the byte at which the last character that each spans ends."""
-        found = self.tokenizer.encode(whole, add_special_tokens=False)
-        ends = _ends(found.offsets)
-        if len(data) != len(whole):
-            starts = np.flatnonzero(np.frombuffer(data, np.uint8) & 0xC0 != 0x80)
-            ends = np.append(starts, len(data))[ends]
-        return np.array(found.ids, np.int64), ends
+    def encode(self, whole: str) -> np.ndarray:
+        """The ids of a text that begins with a space."""
+        if self.ranks:
+            return packing.encode(whole, self.ranks, special=False).astype(np.int64)
+        return np.array(self.tokenizer.encode(whole, add_special_tokens=False).ids, np.int64)
 
 
 class Pieces:
@@ -75,10 +75,9 @@ class Pieces:
             self.bytes[i] = bytes([int(piece[3:5], 16)]) if self.model.is_byte(i) else piece.replace("▁", " ").encode()
         self.sizes = np.array([len(b) for b in self.bytes])
 
-    def encode(self, whole: str, data: bytes) -> tuple[np.ndarray, np.ndarray]:
-        """Ids, and the byte at which what each spans ends."""
-        found = self.model.encode(data[1:], return_type="offset_mapping", return_bytes=True)
-        return np.array(found["ids"], np.int64), _ends(found["offsets"]) + 1
+    def encode(self, whole: str) -> np.ndarray:
+        """The ids of a text that begins with a space, which the vocabulary puts there itself."""
+        return np.array(self.model.encode(whole[1:]), np.int64)
 
 
 @cache
@@ -91,12 +90,10 @@ def _vocabularies(byte_level: str, pieces: str) -> tuple[ByteLevel, Pieces, np.n
 
 def token_ends(vocabulary: ByteLevel | Pieces, whole: str, data: bytes) -> tuple[np.ndarray, np.ndarray] | None:
     """Ids and the byte at which each ends; None if the tokens spell something else than ``data``."""
-    ids, ends = vocabulary.encode(whole, data)
+    ids = vocabulary.encode(whole)
     if b"".join(vocabulary.bytes[ids]) != data:
         return None
-    sizes = vocabulary.sizes[ids]
-    # Where a token holds part of a character, spans are not as wide as the tokens' own bytes.
-    return ids, ends if np.array_equal(np.diff(ends, prepend=0), sizes) else np.cumsum(sizes)
+    return ids, np.cumsum(vocabulary.sizes[ids])
 
 
 def _links(ids_a: np.ndarray, group_a: np.ndarray, ids_b: np.ndarray, group_b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -156,7 +153,7 @@ def align_tokens(docs: DataFrame, byte_level: str, pieces: str) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         vocabularies = _vocabularies(byte_level, pieces)
         chunk, room = TaskContext.get().partitionId() << 32, LINKS_PER_CHUNK
-        for batch in batches:
+        for batch in (whole.slice(at, ROWS) for whole in batches for at in range(0, len(whole), ROWS)):
             rows, chunks = [], []
             for text in batch.column(1):
                 rows.append(_aligned(text.as_py(), *vocabularies))
@@ -164,7 +161,7 @@ def align_tokens(docs: DataFrame, byte_level: str, pieces: str) -> DataFrame:
                 room -= len(rows[-1][4])
                 if room < 0:
                     chunk, room = chunk + 1, LINKS_PER_CHUNK
-            n_a, n_b, n_groups, groups, pairs, times = zip(*rows) if rows else [[]] * 6
+            n_a, n_b, n_groups, groups, pairs, times = zip(*rows)
             bounds = pa.array(np.cumsum([0, *map(len, pairs)]), pa.int32())
             pairs, times = (np.concatenate([np.zeros(0, np.int64), *parts]) for parts in (pairs, times))
             listed = [pa.ListArray.from_arrays(bounds, v) for v in ((pairs >> 32).astype(np.int32), (pairs & 0xFFFFFFFF).astype(np.int32), times)]

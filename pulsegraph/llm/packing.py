@@ -36,21 +36,23 @@ def _encoding(path: str) -> tiktoken.Encoding:
 
 
 @cache
-def _tokenizer(path: str) -> Tokenizer:
-    return Tokenizer.from_file(path.removesuffix(".tiktoken") + ".json")
+def _tokenizer(path: str, special: bool) -> Tokenizer:
+    found = Tokenizer.from_file(path.removesuffix(".tiktoken") + ".json")
+    found.encode_special_tokens = not special
+    return found
 
 
-def encode(text: str, ranks: str) -> np.ndarray:
-    """The ids of a text.
+def encode(text: str, ranks: str, special: bool = True) -> np.ndarray:
+    """The ids of a text. Unless ``special``, the special token's name is plain text.
 
     The fast encoder gives up on a million white-space characters in a row. Such
     texts go through the vocabulary's ``.json`` form beside ``ranks``: the same ids, slower.
     """
     fast = _encoding(ranks)
     try:
-        return fast.encode_to_numpy(text, allowed_special="all")
+        return fast.encode_to_numpy(text, allowed_special="all" if special else set(), disallowed_special=())
     except ValueError:
-        return np.array(_tokenizer(ranks).encode(text, add_special_tokens=False).ids, np.uint32)
+        return np.array(_tokenizer(ranks, special).encode(text, add_special_tokens=False).ids, np.uint32)
 
 
 def cut(n: int, room: int) -> list[tuple[int, int]]:

@@ -134,6 +134,14 @@ def test_pagerank_converges_near_fixed_point(spark, sf01):
         assert got[t] == pytest.approx(want[t], rel=5e-3)
 
 
+def test_ranks_of_a_closed_group_settle_in_few_rounds(spark):
+    # No rank leaves the group, so plain rounds shrink the changes by 0.85 each and take over forty.
+    links = [(a, (a * a + 7 * b + 1) % 60) for a in range(60) for b in range(5)]
+    want = brute_force_ranks(links, rounds=400)
+    got = {r.id: r.rank for r in g.pagerank(spark.createDataFrame(links, "src bigint, dst bigint"), max_rounds=24).collect()}
+    assert got == {page: pytest.approx(rank, rel=1e-3) for page, rank in want.items()}
+
+
 def test_vertex_ids_unique(spark, sf01):
     ids = plans.vertex_ids(spark, sf01)
     assert ids.count() == ids.select("id").distinct().count() == ids.select("page_title").distinct().count()

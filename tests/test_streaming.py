@@ -6,6 +6,7 @@ from datetime import datetime, timedelta
 import pyarrow as pa
 import pyarrow.parquet as pq
 
+from pulsegraph.sources.dumps import without_other_projects
 from pulsegraph.streaming import ingest
 
 SCHEMA = pa.schema([("line_id", pa.int64()), ("file_name", pa.string()),
@@ -66,3 +67,12 @@ def test_stream_restart_replay_and_late_hour(spark, scratch_dir):
     assert [(r[2], r[4], r[5]) for r in late] == [
         (h0, True, True), (h0 + timedelta(hours=1), True, False)]
     assert rows(ingest.missing_hours_so_far(spark, root)) == []
+
+
+def test_lines_of_other_projects_only_tell_that_their_file_landed(spark):
+    landed = datetime(2024, 1, 10, 1)
+    raw = spark.createDataFrame(
+        [(i, "pagecounts-20240110-000000.gz", landed, bytearray(line)) for i, line in enumerate([b"en A 1 1", b"en.b A 1 1", b"de A 1 1", b""])],
+        "line_id bigint, file_name string, landed_at timestamp, line binary",
+    )
+    assert [r.line and bytes(r.line) for r in without_other_projects(raw).orderBy("line_id").collect()] == [b"en A 1 1", None, None, None]

@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 
 from pulsegraph.operators.communities import communities
+from pulsegraph.operators import similar
 from pulsegraph.operators.similar import similar_pages
 
 VIEWS = "page_title string, ts timestamp, views int"
@@ -40,6 +41,22 @@ def test_similar_pages_of_few_or_no_rows(spark):
     assert similar_pages(spark.createDataFrame(opposite, VIEWS)).count() == 0
 
 
+def test_one_comparison_serves_both_parts():
+    rng = np.random.default_rng(5)
+    series = rng.poisson(2, (900, 40)).astype(float)
+    series[:200] = series[0]  # more copies than single precision is asked to tell apart
+    series -= series.mean(1, keepdims=True)
+    series /= np.linalg.norm(series, axis=1, keepdims=True)
+    left, right = series[::2], series[1::2]
+    found = similar._neighbours(left, right, 5, False)
+    assert len(found) == 2
+    for (row, column, value), near in zip(found, (left @ right.T, right @ left.T)):
+        assert (np.bincount(row, minlength=450) == 5).all()
+        assert len(set(zip(row, column))) == len(row)
+        np.testing.assert_allclose(value, near[row, column], atol=1e-9)
+        np.testing.assert_allclose(value[np.lexsort((-value, row))].reshape(450, 5), -np.sort(-near, axis=1)[:, :5], atol=1e-9)
+
+
 def modularity(links, group):
     degrees = defaultdict(int)
     for a, b in links:

@@ -91,3 +91,13 @@ def test_rounds_leave_the_edges_where_they_are(spark):
     assert found.count() == 2000
     # The ranks' exchange is the only one.
     assert found._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
+
+
+def test_ranks_use_as_many_parts_as_the_edges_fill(spark):
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "300")
+    try:
+        edges = graph._placed(spark.range(2000).selectExpr("id % 50 AS src", "id AS dst", "1.0D AS w"))
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert edges.rdd.getNumPartitions() == max(spark.sparkContext.defaultParallelism, 2)

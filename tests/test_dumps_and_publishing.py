@@ -135,3 +135,11 @@ def test_result_tables_quarantine(spark, scratch_dir):
     assert counts == {"loaded": 2, "quarantined": 4}
     reasons = {r.page_title[:1]: r.reason for r in spark.read.parquet(f"{scratch_dir}/tables/_quarantine/views").collect()}
     assert reasons == {"b": "conflicting_rows", "c": "title_too_long", "d": "int_range"}
+
+
+def test_file_names_are_parsed_once_for_each_landing(spark):
+    raw = spark.range(9).selectExpr("id AS line_id", "'pagecounts-20240301-000000.gz' AS file_name", "timestamp_seconds(id % 2) AS landed_at", "CAST('en A 1 1' AS binary) AS line")
+    found = src.landings(raw).filter("ts IS NOT NULL")
+    assert found.count() == 2
+    lines_side = found._jdf.queryExecution().optimizedPlan().toString().split("Aggregate")[-1]
+    assert "regexp_extract" not in lines_side

@@ -45,6 +45,16 @@ def series_episodes(hours: np.ndarray, views: np.ndarray, threshold: int, k: int
     return {int(at[a]): (int(at[b]), int(top)) for a, b, top in zip(starts, ends, np.maximum.reduceat(distance, starts))}
 
 
+def never_out(views: np.ndarray, threshold: int) -> bool:
+    """Whether no series made of some of these counts can have an outlier.
+
+    A count is at most ``1 + largest / smallest`` times its own size away from any other.
+    """
+    size = np.abs(views.astype(np.float64))
+    size = size[size > 0]
+    return not len(size) or size.max() / size.min() + 2 < threshold
+
+
 def compared(before: dict, after: dict) -> list[tuple[int, str, int | None, int | None]]:
     """``start, change, end, highest_value`` of every episode that differs."""
     gone = [(start, "withdrawn", None, None) for start in before.keys() - after.keys()]
@@ -60,9 +70,17 @@ def episode_changes(changes: DataFrame, threshold: int = OUTLIER_THRESHOLD) -> D
 
     def follow(key: tuple, parts: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         hours, views = (np.frombuffer(held, np.int64) for held in (state.get if state.exists else (b"", b"")))
-        current, rows = series_episodes(hours, views, threshold), []
-        landed = pd.concat(list(parts)).sort_values(["taken", "landed", "file_name"])
-        for row in landed.itertuples():
+        landed, rows = pd.concat(list(parts)).sort_values(["taken", "landed", "file_name"]), []
+        quiet = never_out(np.concatenate([views, *landed["views"]]), threshold)
+        if quiet:  # Only the last landing of each hour matters, and all of them are put in place at once.
+            last = {row.hour: np.array(row.views, np.int64) for row in landed.itertuples()}
+            stay = ~np.isin(hours, list(last))
+            hours = np.concatenate([hours[stay], np.repeat(list(last), [len(v) for v in last.values()])])
+            views = np.concatenate([views[stay], *last.values()])
+            order = np.argsort(hours, kind="stable")
+            hours, views = hours[order], views[order]
+        current = {} if quiet else series_episodes(hours, views, threshold)
+        for row in () if quiet else landed.itertuples():
             a, b = np.searchsorted(hours, [row.hour, row.hour + 1])
             hours = np.concatenate([hours[:a], np.full(len(row.views), row.hour), hours[b:]])
             views = np.concatenate([views[:a], np.array(row.views, np.int64), views[b:]])

@@ -7,6 +7,7 @@ from datetime import datetime, timedelta
 
 from pyspark.sql import functions as F
 
+import numpy as np
 from pulsegraph.operators import detection, publish
 from pulsegraph.plans import dumps, traffic
 from pulsegraph.sources import dumps as src
@@ -146,10 +147,10 @@ def test_episode_changes_replay_to_the_episodes_of_each_moment(spark, scratch_di
     assert {r.change for r in found} == {"opened", "changed", "withdrawn"}
 
 
-def _follow(spark, folder, root, per_batch):
+def _follow(spark, folder, root, per_batch, threshold=1):
     files = ingest.read_pagecounts_stream(spark, f"{folder}/*", per_batch)
     ingest.start_dump_ingest(files, root, f"{root}-checkpoint", changes=True).awaitTermination()
-    episodes.start_episode_changes(spark, root, f"{root}-episodes", threshold=1).awaitTermination()
+    episodes.start_episode_changes(spark, root, f"{root}-episodes", threshold=threshold).awaitTermination()
 
 
 def _plain_episodes(held, k=5, threshold=1):
@@ -171,3 +172,25 @@ def _plain_episodes(held, k=5, threshold=1):
             found[page, hour(start)] = (hour(at), max(top, score))
             last = at
     return found
+
+
+def test_counts_close_to_each_other_are_never_outliers(spark):
+    rng = random.Random(2)
+    for _ in range(300):
+        views = np.array([rng.choice([0, 1, 2, 5, 40]) * rng.choice([1, 1, -1]) for _ in range(12)], np.int64)
+        found = episodes.series_episodes(np.arange(12) * 3600, views, 20)
+        assert not (found and episodes.never_out(views, 20))
+    assert episodes.never_out(np.array([0, 3, 50], np.int64), 20) and not episodes.never_out(np.array([0, 3, 60], np.int64), 20)
+
+
+def test_quiet_pages_keep_their_series_for_later_landings(spark, scratch_dir):
+    folder, root = f"{scratch_dir}/raw", f"{scratch_dir}/tables"
+    for landed, (n, views) in enumerate([(5, 3), (0, 2), (1, 9), (2, 2), (1, 3), (4, 2), (3, 3)], 100):
+        land(folder, n, landed, [b"en A %d 1" % views])
+    _follow(spark, folder, root, 7, threshold=20)
+    land(folder, 6, 107, [b"en A 90 1"])
+    land(folder, 7, 108, [b"en A 1 1"])
+    _follow(spark, folder, root, 7, threshold=10)
+    found = episodes.read_episode_changes(spark, root).collect()
+    # Hour 7 follows the counts 2, 3, 2, 3 and 90.
+    assert [(r.start_timestamp, r.change, r.highest_value) for r in found] == [(hour(7), "opened", (1 + 2 + 1 + 2 + 89) // 5)]
